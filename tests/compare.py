@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 
 
 def duckdb_frame(base: str, sql: str):
@@ -19,7 +20,7 @@ def duckdb_frame(base: str, sql: str):
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -37,8 +38,6 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, bool):
         return v
-    if isinstance(v, int):
-        return float(v)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v
@@ -69,7 +68,7 @@ def rows_of(pdf, columns, date_cols=()):
 def _close(a, b, rel):
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
