@@ -31,6 +31,9 @@ PRICE_FEATURES = ["bedrooms", "bathrooms", "square_feet", "fee"]
 # Deepest tree MLlib grows; it stands in for "unbounded depth".
 MAX_TREE_DEPTH = 30
 FOREST_DEPTH = 16
+# Listing prices are a small, noisy table: shallower trees with a minimum leaf size.
+PRICE_FOREST_DEPTH = 8
+PRICE_FOREST_MIN_LEAF = 5
 
 
 def is_training(key: str) -> Column:
@@ -187,7 +190,8 @@ def fit_price_forest(apartments: DataFrame, attributes: DataFrame):
     train = priced.where(is_training("apartment_id"))
     means = _fill_means(train)
     model = RandomForestRegressor(featuresCol="features", labelCol="price", numTrees=100,
-                                  featureSubsetStrategy="all", maxDepth=FOREST_DEPTH, seed=SEED).fit(
+                                  featureSubsetStrategy="all", maxDepth=PRICE_FOREST_DEPTH,
+                                  minInstancesPerNode=PRICE_FOREST_MIN_LEAF, seed=SEED).fit(
         _price_features(train, means).cache())
     return model, means, rows
 
