@@ -146,10 +146,10 @@ def test_kmeans_is_a_lloyd_fixed_point(spark, sf001):
     got = ML.listing_kmeans(a, b).toPandas()
     rows = ML.listing_feature_rows(a, b).toPandas().set_index("apartment_id")
     x = rows[ML.PRICE_FEATURES].astype(float)
-    x = x.fillna(x.mean())
-    lo, hi = x.min(), x.max()
-    x = ((x - lo) / (hi - lo).where(hi != lo, 1)).where(hi != lo, 0.0)
-    x = x.loc[got.apartment_id].to_numpy()
+    x = x.fillna(x.mean()).loc[got.apartment_id].to_numpy()
+    lo, hi = x.min(axis=0), x.max(axis=0)
+    span = np.where(hi == lo, 1.0, hi - lo)
+    x = np.where(hi == lo, 0.0, (x - lo) / span)
     labels = got.cluster.to_numpy()
     assert set(labels) == {0, 1}
     centres = np.stack([x[labels == k].mean(axis=0) for k in (0, 1)])
