@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowyard.operators import profile
+from flowyard.operators.rules import log_level_counts
 from flowyard.operators.validation import contract_report, required_column_report
 from flowyard.session import pin_utc, read_table, run_folder
 
@@ -95,6 +96,15 @@ def dataset_readiness_gate_from_tables(spark: SparkSession, base: str) -> DataFr
     return required_column_report(spark, datasets, MUSIC_REQUIRED)
 
 
+def document_lines(documents: DataFrame) -> DataFrame:
+    """Every line of every document text (whole texts, split on line breaks)."""
+    return documents.select("doc_id", F.explode(F.split(F.col("text"), r"\r?\n")).alias("line"))
+
+
+def log_level_counts_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return log_level_counts(document_lines(_t(spark, base, "documents")), "line")
+
+
 def validate_and_promote(datasets: dict[str, DataFrame], contracts: dict[str, dict[str, str]],
                          validated_dir: str) -> tuple[DataFrame, int]:
     """Check datasets against their contracts and copy the valid ones to ``validated_dir``.
@@ -233,3 +243,10 @@ WITH r AS (
 )
 SELECT *, bool_and(valid AND row_count > 0) OVER () AS ready FROM r
 """
+
+LOG_LEVEL_COUNTS_SQL = """
+WITH lines AS (SELECT unnest(regexp_split_to_array(text, '\\r?\\n')) AS line FROM documents),
+c AS (SELECT split_part(line, ':', 1) AS level, count(*) AS lines FROM lines GROUP BY 1)
+SELECT l.level, coalesce(c.lines, 0) AS lines
+FROM (VALUES ('INFO'), ('ERROR'), ('WARNING')) AS l(level) LEFT JOIN c USING (level)
+"""
