@@ -31,6 +31,9 @@ PRICE_FEATURES = ["bedrooms", "bathrooms", "square_feet", "fee"]
 # Deepest tree MLlib grows; it stands in for "unbounded depth".
 MAX_TREE_DEPTH = 30
 FOREST_DEPTH = 16
+# Tree training settings: cache each row's node id between levels and group
+# more nodes per pass over the data (deep trees then need far fewer passes).
+TREE_TRAINING = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 # Listing prices are a small, noisy table: shallower trees with a minimum leaf size.
 PRICE_FOREST_DEPTH = 8
 PRICE_FOREST_MIN_LEAF = 5
@@ -116,7 +119,7 @@ def fit_tree(embeddings: DataFrame):
     """Fit the Gini tree; returns (model, indexed training rows, indexed held-out rows, labels)."""
     train, test, labels = _split_sets(embedding_rows(embeddings), "embedding")
     model = DecisionTreeClassifier(featuresCol="features", labelCol="idx", impurity="gini",
-                                   maxDepth=MAX_TREE_DEPTH, seed=SEED).fit(train)
+                                   maxDepth=MAX_TREE_DEPTH, seed=SEED, **TREE_TRAINING).fit(train)
     return model, train, test, labels
 
 
@@ -129,7 +132,8 @@ def label_tree(embeddings: DataFrame) -> DataFrame:
 def fit_forest(embeddings: DataFrame):
     train, test, labels = _split_sets(embedding_rows(embeddings), "embedding")
     model = RandomForestClassifier(featuresCol="features", labelCol="idx", numTrees=100, impurity="gini",
-                                   maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=SEED).fit(train)
+                                   maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=SEED,
+                                   **TREE_TRAINING).fit(train)
     return model, test, labels
 
 
@@ -191,7 +195,7 @@ def fit_price_forest(apartments: DataFrame, attributes: DataFrame):
     means = _fill_means(train)
     model = RandomForestRegressor(featuresCol="features", labelCol="price", numTrees=100,
                                   featureSubsetStrategy="all", maxDepth=PRICE_FOREST_DEPTH,
-                                  minInstancesPerNode=PRICE_FOREST_MIN_LEAF, seed=SEED).fit(
+                                  minInstancesPerNode=PRICE_FOREST_MIN_LEAF, seed=SEED, **TREE_TRAINING).fit(
         _price_features(train, means).cache())
     return model, means, rows
 
