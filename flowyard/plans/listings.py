@@ -404,3 +404,27 @@ FROM viewings WHERE viewed_at > TIMESTAMPTZ '2024-04-01 00:00:00+00'
 UNION ALL
 SELECT 'apartment_attributes', 'id', count(*), CAST(max(id) AS VARCHAR) FROM apartment_attributes WHERE id IS NOT NULL
 """
+
+
+def conflicting_listing_versions(apartments: DataFrame) -> DataFrame:
+    """Rows of listings left out because differing rows tie for the latest version.
+
+    Data owners use it to repair the source: each returned id has at least two
+    distinct rows at its greatest ``last_modified_timestamp``.
+    """
+    _, bad = consistent_latest(apartments, ["id"], "last_modified_timestamp")
+    latest = apartments.groupBy("id").agg(F.max("last_modified_timestamp").alias("_m"))
+    return (apartments.join(bad, "id").join(latest, "id")
+            .where(F.col("last_modified_timestamp") == F.col("_m")).drop("_m").distinct()
+            .select(*apartments.columns))
+
+
+def listing_conflicting_versions_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return conflicting_listing_versions(*_t(spark, base, "apartments"))
+
+
+LISTING_CONFLICTING_VERSIONS_SQL = """
+WITH latest AS (SELECT id, max(last_modified_timestamp) AS m FROM apartments WHERE id IS NOT NULL GROUP BY id),
+at_latest AS (SELECT DISTINCT a.* FROM apartments a JOIN latest l ON a.id = l.id AND a.last_modified_timestamp = l.m)
+SELECT * FROM at_latest WHERE id IN (SELECT id FROM at_latest GROUP BY id HAVING count(*) > 1)
+"""

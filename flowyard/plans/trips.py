@@ -126,3 +126,11 @@ def trip_state_batch_from_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_fares_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return daily_fares(trip_state_batch_from_tables(spark, base))
+
+
+def trip_event_counts_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Applied starts, applied and skipped ends, and errors over all landed trip events."""
+    pin_utc(spark)
+    c = event_counts(read_table(spark, base, "trip_events"))
+    return c.select("applied_starts", "applied_ends",
+                    (F.col("end_records") - F.col("applied_ends")).alias("skipped_ends"), "errors")

@@ -206,3 +206,36 @@ def test_trip_summaries_merge_in_any_split(spark, sf001):
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, merged.collect()))
     fares = TR.daily_fares(whole).collect()
     assert sum(r.count_trips for r in fares) == whole.where(F.col("pickup_datetime").isNotNull()).count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_coverage_quarantine_matches_reference_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(TM.coverage_quarantine_from_tables(spark, base), base, TM.COVERAGE_QUARANTINE_SQL)
+
+
+def test_trip_event_counts_match_replay(spark, sf001):
+    ev = spark.read.parquet(f"{sf001}/trip_events.parquet").collect()
+    starts, applied, ends, errors, seen = 0, 0, 0, 0, {}
+    for r in sorted(ev, key=lambda r: r.seq):
+        try:
+            obj = json.loads(r.body)
+        except Exception:
+            obj = None
+        if not isinstance(obj, dict) or obj.get("trip_id") is None:
+            errors += 1
+            continue
+        tid = obj["trip_id"] if isinstance(obj["trip_id"], str) else json.dumps(obj["trip_id"])
+        if r.stream == "trip_start":
+            if _cast(obj.get("estimated_fare_amount"), "decimal(10,2)") is None:
+                errors += 1
+            else:
+                starts += 1
+                seen.setdefault(tid, r.seq)
+        elif r.stream == "trip_end":
+            ends += 1
+            applied += tid in seen
+        else:
+            errors += 1
+    got = TR.trip_event_counts_from_tables(spark, sf001).collect()[0]
+    assert (got.applied_starts, got.applied_ends, got.skipped_ends, got.errors) == (starts, applied, ends - applied, errors)

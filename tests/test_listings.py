@@ -89,3 +89,10 @@ def test_merge_columns_null_overwrites(spark):
 def test_incremental_extract_report_matches_reference_sql(spark, sf001):
     assert_matches_sql(L.listing_incremental_extract_from_tables(spark, sf001), sf001,
                        L.LISTING_INCREMENTAL_EXTRACT_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_conflicting_versions_match_reference_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(L.listing_conflicting_versions_from_tables(spark, base), base,
+                       L.LISTING_CONFLICTING_VERSIONS_SQL)
