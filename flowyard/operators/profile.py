@@ -168,19 +168,37 @@ def drop_missing(df: DataFrame) -> DataFrame:
     return df.dropna(how="any")
 
 
-def impute(df: DataFrame, strategies: dict[str, str]) -> DataFrame:
-    """Fill NULLs per column with its ``mean`` or ``median`` (columns become double)."""
-    aggs = []
+def drop_null_columns(df: DataFrame) -> DataFrame:
+    """Drop every column that holds at least one NULL (the column-wise form of dropping)."""
+    profile_rows = null_profile(df).where(F.col("null_count") > 0).select("column_name").collect()
+    return df.drop(*[r["column_name"] for r in profile_rows])
+
+
+def impute(df: DataFrame, strategies: dict[str, str], constants: dict[str, object] | None = None) -> DataFrame:
+    """Fill NULLs per column by ``mean``, ``median`` (columns become double), ``mode`` or ``constant``.
+
+    The mode is the most frequent non-null value (ties: the smallest);
+    ``constants`` gives the value for ``constant`` columns.
+    """
+    aggs, out = [], df
     for c, how in strategies.items():
         x = F.col(c).cast("double")
         if how == "mean":
             aggs.append(F.avg(x).alias(c))
         elif how == "median":
             aggs.append(F.percentile(x, F.lit(0.5)).alias(c))
-        else:
+        elif how not in ("mode", "constant"):
             raise ValueError(f"unknown strategy {how!r}")
-    fills = df.select(F.struct(*aggs)).scalar()
-    out = df
-    for c in strategies:
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), fills[c]))
+    if aggs:
+        fills = df.select(F.struct(*aggs)).scalar()
+        for c, how in strategies.items():
+            if how in ("mean", "median"):
+                out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), fills[c]))
+    for c, how in strategies.items():
+        if how == "mode":
+            counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+            mode = counts.select(F.min_by(c, F.struct(-F.col("_n"), F.col(c)))).scalar()
+            out = out.withColumn(c, F.coalesce(F.col(c), mode))
+        elif how == "constant":
+            out = out.withColumn(c, F.coalesce(F.col(c), F.lit((constants or {})[c]).cast(df.schema[c].dataType)))
     return out
