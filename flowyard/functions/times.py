@@ -64,3 +64,18 @@ def duration_hours(start, end) -> Column:
 def utc_date_text(ts) -> Column:
     """UTC calendar date of a timestamp as ``yyyy-MM-dd``."""
     return F.date_format(_col(ts), "yyyy-MM-dd")
+
+
+def calendar_columns(df, ts: str, prefix: str = ""):
+    """Add date, year, month, hour, English weekday, weekend flag and formatted dates of ``ts`` (UTC)."""
+    c = _col(ts)
+    return df.withColumns({
+        prefix + "date": F.to_date(c),
+        prefix + "year": F.year(c),
+        prefix + "month": F.month(c),
+        prefix + "hour": F.hour(c),
+        prefix + "weekday": F.date_format(c, "EEEE"),
+        prefix + "is_weekend": F.dayofweek(c).isin(1, 7),
+        prefix + "month_text": F.date_format(c, "yyyy-MM"),
+        prefix + "date_text": F.date_format(c, "dd/MM/yyyy"),
+    })

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowyard.functions.times import parse_seconds
+from flowyard.functions.values import bucketize
 from flowyard.operators.joins import bounded_broadcast
 from flowyard.session import pin_utc, read_table
 
@@ -33,12 +34,8 @@ def counted_plays(plays: DataFrame) -> DataFrame:
 
 def age_group(age) -> F.Column:
     """Right-closed age bin label, NULL outside (0, 100]."""
-    age = F.col(age) if isinstance(age, str) else age
-    expr = None
-    for low, high, label in AGE_BINS:
-        cond = (age > low) & (age <= high)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+    edges = [AGE_BINS[0][0]] + [high for _, high, _ in AGE_BINS]
+    return bucketize(age, edges, [label for _, _, label in AGE_BINS])
 
 
 def _age_order(label) -> F.Column:
