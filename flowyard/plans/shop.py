@@ -175,12 +175,28 @@ def rank_products(items: DataFrame) -> DataFrame:
         "product_id", "revenue", "revenue_rank")
 
 
-def cumulative_revenue(items: DataFrame) -> DataFrame:
-    """Running item revenue within each order, items ordered by id then price."""
-    w = (Window.partitionBy("order_id").orderBy(F.asc("id"), F.asc_nulls_first("sale_price"))
+def cumulative_revenue(items: DataFrame, chunk_ids: int = 1 << 16) -> DataFrame:
+    """Running item revenue within each order, items ordered by id then price (NULL first).
+
+    The running sum is NULL until the first priced item. To keep one huge
+    order from running in a single task, each order is cut into chunks of
+    ``chunk_ids`` consecutive item ids: rows get a running sum within their
+    chunk, chunk totals are summed over the (much smaller) chunk summaries to
+    give each chunk a carry-in, and the two are added.
+    """
+    rows = (items.where(F.col("order_id").isNotNull() & F.col("id").isNotNull())
+            .select("order_id", "id", "sale_price")
+            .withColumn("_chunk", F.floor(F.col("id") / F.lit(chunk_ids))))
+    w = (Window.partitionBy("order_id", "_chunk").orderBy(F.asc("id"), F.asc_nulls_first("sale_price"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (items.where(F.col("order_id").isNotNull() & F.col("id").isNotNull())
-            .select("order_id", "id", "sale_price", F.sum("sale_price").over(w).alias("running_revenue")))
+    local = rows.withColumn("_local", F.sum("sale_price").over(w))
+    chunks = rows.groupBy("order_id", "_chunk").agg(F.sum("sale_price").alias("_total"))
+    cw = Window.partitionBy("order_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select("order_id", "_chunk", F.sum("_total").over(cw).alias("_carry"))
+    out = local.join(carry, ["order_id", "_chunk"], "left")
+    running = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None).cast("double")) \
+        .otherwise(F.coalesce("_local", F.lit(0.0)) + F.coalesce("_carry", F.lit(0.0)))
+    return out.select("order_id", "id", "sale_price", running.alias("running_revenue"))
 
 
 def _catalogue(products: DataFrame, *cols: str) -> DataFrame:

@@ -55,3 +55,10 @@ def test_global_rank_with_ties_and_nulls(spark):
     assert r == {3: 1, 1: 2, 2: 2, 5: 4, 4: 5, 6: 5}
     d = {row.id: row.r for row in global_rank(df, "v", "r", dense=True, buckets=2).collect()}
     assert d == {3: 1, 1: 2, 2: 2, 5: 3, 4: 4, 6: 4}
+
+
+def test_cumulative_revenue_across_chunks(spark):
+    rows = [(1, 10, 5.0), (1, 11, None), (1, 25, 2.0), (1, 26, None), (2, 3, None), (2, 40, 1.0), (1, 5, None)]
+    df = spark.createDataFrame(rows, "order_id long, id long, sale_price double")
+    got = {(r.order_id, r.id): r.running_revenue for r in shop.cumulative_revenue(df, chunk_ids=8).collect()}
+    assert got == {(1, 5): None, (1, 10): 5.0, (1, 11): 5.0, (1, 25): 7.0, (1, 26): 7.0, (2, 3): None, (2, 40): 1.0}
