@@ -110,3 +110,18 @@ def test_offer_stream_equals_batch_and_does_not_repeat(spark, sf001, scratch):
     want = C.discount_offers_batch_from_tables(spark, sf001)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, want.collect()))
     assert second.count() == first.count()
+
+
+def test_trip_stream_compaction_keeps_state(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(J, "COMPACT_EVERY", 2)
+    events = spark.read.parquet(f"{sf001}/trip_events.parquet")
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    paths = _split(spark, events, ["seq"], scratch, "trips", 5, src)
+    _land(paths, 5)
+    state = J.run_trip_state_stream(spark, src, "trips-*.parquet", f"{scratch}/state")
+    assert os.path.isdir(f"{scratch}/state/compacted")
+    want = TR.trip_state(TR.trip_summaries(events))
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, want.collect()))
+    counts = spark.read.parquet(f"{scratch}/state/counts").collect()
+    assert sum(r.applied_ends for r in counts) == TR.event_counts(events).collect()[0].applied_ends
