@@ -23,7 +23,7 @@ from flowyard.operators.learning import (classification_report, confusion_counts
                                          minmax, one_hot, regression_metrics, seeded_split, standardize,
                                          usable_vectors)
 from flowyard.plans.listings import consistent_attributes, current_listings
-from flowyard.session import pin_utc, read_table
+from flowyard.session import cut_lineage, pin_utc, read_table
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -162,7 +162,9 @@ def classifier_confusion(embeddings: DataFrame) -> DataFrame:
 
 
 def classifier_comparison(embeddings: DataFrame) -> DataFrame:
-    return classification_report(classifier_confusion(embeddings))
+    """Classification report of the three models; the small confusion table is materialised
+    first so the report's several aggregations do not re-run the model predictions."""
+    return classification_report(cut_lineage(classifier_confusion(embeddings)))
 
 
 # --- listings -------------------------------------------------------------------------
