@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowyard.operators.joins import bounded_broadcast
 from flowyard.operators.merge import (assign_surrogate_keys, consistent_latest, consistent_rows,
                                       latest_per_key, merge_audited, merge_columns, upsert)
 from flowyard.sources.files import read_csv, write_csv

@@ -19,7 +19,6 @@ from flowyard.operators.ranking import global_rank, rows_at_max, top_k
 from flowyard.session import pin_utc, read_table
 
 OUTSTANDING_STATUSES = ("Processing", "Shipped")
-WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
 def parsed_orders(orders: DataFrame) -> DataFrame:
