@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowyard.functions.times import parse_seconds, parse_utc_text, strip_utc_suffix
 from flowyard.operators.joins import bounded_broadcast
-from flowyard.operators.ranking import global_rank, rows_at_max, top_k
+from flowyard.operators.ranking import global_rank, rows_at_max, top_k, top_k_distinct
 from flowyard.session import pin_utc, read_table
 
 OUTSTANDING_STATUSES = ("Processing", "Shipped")
@@ -105,9 +105,8 @@ def top_customers(orders: DataFrame, k: int = 5) -> DataFrame:
 def newest_orders(orders: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most recent distinct order rows, numbered 1..k."""
     o = (parsed_orders(orders).where(F.col("created_ts").isNotNull())
-         .select("order_id", "user_id", "status", "created_at", "num_of_item", "created_ts")
-         .distinct())
-    ranked = top_k(o, [F.desc("created_ts"), F.desc("order_id"), F.asc("user_id"), F.asc("status"),
+         .select("order_id", "user_id", "status", "created_at", "num_of_item", "created_ts"))
+    ranked = top_k_distinct(o, [F.desc("created_ts"), F.desc("order_id"), F.asc("user_id"), F.asc("status"),
                        F.asc("created_at"), F.asc("num_of_item")], k)
     return ranked.select("position", "order_id", "user_id", "status",
                          F.col("created_ts").alias("created_at"))

@@ -62,3 +62,14 @@ def test_cumulative_revenue_across_chunks(spark):
     df = spark.createDataFrame(rows, "order_id long, id long, sale_price double")
     got = {(r.order_id, r.id): r.running_revenue for r in shop.cumulative_revenue(df, chunk_ids=8).collect()}
     assert got == {(1, 5): None, (1, 10): 5.0, (1, 11): 5.0, (1, 25): 7.0, (1, 26): 7.0, (2, 3): None, (2, 40): 1.0}
+
+
+def test_top_k_distinct_grows_past_repeats(spark):
+    from flowyard.operators.ranking import top_k_distinct
+    rows = [(9, "a")] * 30 + [(8, "b")] * 5 + [(7, "c"), (6, "d"), (5, None)]
+    df = spark.createDataFrame(rows, "t int, v string").repartition(4)
+    got = [tuple(r) for r in top_k_distinct(df, [F.desc("t"), F.asc("v")], 3).collect()]
+    assert got == [(9, "a", 1), (8, "b", 2), (7, "c", 3)]
+    small = spark.createDataFrame([(9, "a")] * 3 + [(4, None)], "t int, v string")
+    few = [tuple(r) for r in top_k_distinct(small, [F.desc("t"), F.asc("v")], 10).collect()]
+    assert few == [(9, "a", 1), (4, None, 2)]
