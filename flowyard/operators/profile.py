@@ -14,7 +14,6 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowyard.operators.joins import bounded_broadcast
 
 
 def _type_name(dtype) -> str:
@@ -145,7 +144,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
          .select(by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    joined = vals.join(bounded_broadcast(q), by)
+    joined = vals.join(q, by)
     return (joined.groupBy(by, "q1", "median", "q3")
             .agg(F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),
                  F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker"),

@@ -61,15 +61,17 @@ def genre_daily_kpis(plays: DataFrame, songs: DataFrame) -> DataFrame:
                         F.count("duration_ms").alias("dur_n")))
     joined = per_track.join(bounded_broadcast(song_genres), "track_id", "left")
     joined = joined.withColumn("rows", F.col("n") * F.coalesce(F.col("k"), F.lit(1)))
-    day_rows = joined.groupBy("listen_date").agg(F.sum("rows").alias("day_rows"))
-    genres = (joined.where(F.col("track_genre").isNotNull())
-              .groupBy("listen_date", "track_genre")
+    # One row per date and genre (the null genre included, for the day's total);
+    # the day total is a window over a date's genre rows, bounded by the genres.
+    genres = (joined.groupBy("listen_date", "track_genre")
               .agg(F.sum("rows").alias("listen_count"),
                    F.try_divide(F.sum(F.col("n") * F.col("dur_sum")),
                                 F.sum(F.col("n") * F.col("dur_n"))).alias("average_duration"),
                    F.min_by("track_id", F.struct(-F.col("rows"), F.col("track_id")))
                    .alias("most_popular_track_id")))
-    return (genres.join(F.broadcast(day_rows), "listen_date")
+    day = Window.partitionBy("listen_date")
+    return (genres.withColumn("day_rows", F.sum("listen_count").over(day))
+            .where(F.col("track_genre").isNotNull())
             .select("listen_date", "track_genre", "listen_count",
                     (F.col("listen_count") / F.col("day_rows")).alias("popularity_index"),
                     "average_duration", "most_popular_track_id"))
