@@ -64,3 +64,24 @@ def contract_report(datasets: dict[str, DataFrame], contracts: dict[str, dict[st
     for p in parts[1:]:
         report = report.unionByName(p)
     return report
+
+
+def file_report(spark: SparkSession, path: str, contract: dict[str, str]) -> DataFrame:
+    """Per landed Parquet file under ``path``: rows, NULL integers, bad timestamps and a verdict.
+
+    The file of each row comes from the scan's ``_metadata.file_path``, so one
+    distributed aggregation checks every file. Files are read with the
+    folder's schema; a file missing a contract column fails for all files.
+    """
+    df = spark.read.parquet(path)
+    present = {f.name: f.dataType for f in df.schema.fields}
+    missing = sorted(c for c in contract if c not in present)
+    mismatched = sorted(c for c, t in contract.items() if c in present and present[c] != SPARK_TYPE_NAMES[t])
+    ints = [c for c, t in contract.items() if t == "BIGINT" and c in present and c not in mismatched]
+    stamps = [c for c, t in contract.items() if t == "TIMESTAMP_TEXT" and c in present and c not in mismatched]
+    null_ints = sum((F.count_if(F.col(c).isNull()) for c in ints), F.lit(0))
+    bad_ts = sum((F.count_if(F.col(c).isNotNull() & ~is_accepted_timestamp_text(c)) for c in stamps), F.lit(0))
+    return (df.select("*", F.col("_metadata.file_path").alias("file")).groupBy("file")
+            .agg(F.count(F.lit(1)).alias("rows"), null_ints.cast("bigint").alias("null_integers"),
+                 bad_ts.cast("bigint").alias("bad_timestamps"))
+            .withColumn("valid", F.lit(not missing and not mismatched) & (F.col("null_integers") == 0)))
