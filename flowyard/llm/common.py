@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowyard.session import run_folder
@@ -30,3 +30,20 @@ def text_words(text: Column) -> Column:
 def id_bucket(key: Column, buckets: int) -> Column:
     """CRC-32 of a key written as text, modulo ``buckets``: a split that never changes; null for a null key."""
     return F.crc32(key.cast("string").cast("binary")) % buckets
+
+
+def numbered(rows: DataFrame, group: str, spread: list[str], name: str, part_rows: int = 100_000) -> DataFrame:
+    """Add ``name``: gapless numbers from 0 within each value of ``group``, in no particular order.
+
+    Groups of any size are numbered in parts of about ``part_rows`` rows, dealt
+    by the hash of the columns ``spread``, and each part is then shifted by the
+    rows of the parts before it.
+    """
+    parts = -(-rows.count() // part_rows) or 1
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread), F.lit(parts)))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = (dealt.groupBy(group, "_part").agg(F.count("*").alias("_n"))
+             .select(group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift")))
+    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*spread))
+    return (dealt.withColumn("_place", place).join(shift, [group, "_part"])
+            .withColumn(name, F.col("_shift") + F.col("_place") - 1).drop("_part", "_place", "_shift"))

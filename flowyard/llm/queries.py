@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowyard.llm import sharding, simhash, url_rules
-from flowyard.session import read_table
+from flowyard.llm import packing, sharding, simhash, token_store, url_rules
+from flowyard.session import read_table, run_folder
 
 #: Hosts and paths whose pages are taken or left out.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -28,3 +30,27 @@ def judged_pages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose fingerprints of three-word shingles differ by at most three bits."""
     return simhash.near_duplicates(read_table(spark, base, "documents"), shingle=3, radius=3)
+
+
+def tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return packed_pieces(read_table(spark, base, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The place of each piece of ``docs`` in sequences of 2048 tokens, with a checksum of its token ids."""
+    pieces = packing.token_pieces(docs, tokenizer_file(), capacity=2048).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, capacity=2048, key=["doc_id", "piece"])
+
+
+def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of all documents, written to compressed files and read back from them."""
+    folder = run_folder(spark, "token-store")
+    token_store.write_tokens(read_table(spark, base, "documents"), folder, tokenizer_file())
+    ids = token_store.read_tokens(spark, folder)
+    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -16,10 +16,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowyard.llm.common import staged
+from flowyard.llm.common import numbered, staged
 
 #: Hash bits of the first histogram, and those added when a range is split.
 FIRST_BITS, MORE_BITS = 12, 6
@@ -138,22 +138,10 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     shard = sum((F.when(F.col("hash") >= c, 1).otherwise(0) for c in cuts), F.lit(len(giants)))
     for k, hot in enumerate(giants):
         shard = F.when(F.col("hash") == hot, k).otherwise(shard)
-    return _numbered(rows.withColumn("shard", shard.cast("int"))).select(
+    return numbered(rows.withColumn("shard", shard.cast("int")), "shard", ["id", "hash"], "slot").select(
         F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), "shard", "slot")
 
 
-def _numbered(rows: DataFrame, part_rows: int = 100_000) -> DataFrame:
-    """Add ``slot``: number the rows of each shard in parts of bounded size, then shift each part by those before it."""
-    parts = -(-rows.count() // part_rows) or 1
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id", "hash"), F.lit(parts)))
-    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    shift = (dealt.groupBy("shard", "part").agg(F.count("*").alias("n"))
-             .select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift")))
-    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("id"))
-    return (dealt.withColumn("place", place).join(shift, ["shard", "part"])
-            .withColumn("slot", F.col("shift") + F.col("place") - 1))
-
-
 def write_shards(docs: DataFrame, placed: DataFrame, folder: str, id_col: str = "doc_id") -> None:
     """Write ``docs`` into ``folder`` with one subfolder per shard; ids must be unique."""
     docs.join(placed.select(id_col, "shard", "slot"), id_col).write.partitionBy("shard").parquet(folder)

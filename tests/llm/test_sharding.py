@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from flowyard.llm import sharding
+from flowyard.llm.common import numbered
 from tests.llm.rows import ODD_TEXTS, documents, invented_texts
 
 
@@ -55,7 +56,7 @@ def test_equal_texts_stay_together_in_gapless_even_shards(spark):
 
 def test_slots_count_on_over_parts(spark):
     rows = spark.createDataFrame([(i % 50, i, i % 2) for i in range(500)], "id long, hash long, shard int")
-    got = sharding._numbered(rows, part_rows=40).collect()
+    got = numbered(rows, "shard", ["id", "hash"], "slot", part_rows=40).collect()
     assert all(sorted(r.slot for r in got if r.shard == s) == list(range(250)) for s in (0, 1))
 
 
