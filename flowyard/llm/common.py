@@ -11,14 +11,14 @@ from flowyard.session import run_folder
 NON_WORD = r"[\x20\x09-\x0D]+"
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a Parquet table in the session's shared folder and read it back.
 
     Later steps then start from files that survive the loss of any executor,
     and the work behind ``df`` runs once.
     """
     folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
+    df.write.option("compression", compression).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

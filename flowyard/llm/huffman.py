@@ -59,31 +59,39 @@ class CodeBook:
         self.next_id, self.next_size = np.zeros(1 << LIMIT, np.uint32), np.ones(1 << LIMIT, np.uint8)
         self.next_id[: span.sum()], self.next_size[: span.sum()] = np.repeat(ids, span), np.repeat(lengths, span)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The bits of ``ids`` and the bit offset of every ``STRIDE``-th code."""
-        ends = np.cumsum(self.size[ids], dtype=np.int64)
-        starts = np.concatenate((np.zeros(1, np.int64), ends[:-1])) if len(ids) else ends
-        window = (self.code[ids] << np.uint32(8)) >> (starts & 7).astype(np.uint32)
-        byte, n = starts >> 3, (int(ends[-1]) + 7 >> 3) + 3 if len(ids) else 3
-        out = np.zeros(n, np.uint8)
-        edges = np.flatnonzero(np.diff(byte, prepend=-1))
+    def encode(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Encode the blocks ``ids[ends[i]:ends[i + 1]]``, each from a whole byte on.
+
+        Returns the bytes, where each block begins and the last ends in them,
+        and per block the bit offset of every ``STRIDE``-th code.
+        """
+        bits = np.concatenate(([0], np.cumsum(self.size[ids], dtype=np.int64)))
+        used = bits[ends]
+        edges = np.concatenate(([0], np.cumsum(np.diff(used) + 7 >> 3)))
+        starts = bits[:-1] + np.repeat(edges[:-1] * 8 - used[:-1], np.diff(ends))
+        out = np.zeros(int(edges[-1]) + 2, np.uint8)
         if len(ids):
+            window = (self.code[ids] << np.uint32(8)) >> (starts & 7).astype(np.uint32)
+            byte = starts >> 3
+            first = np.flatnonzero(np.diff(byte, prepend=-1))
             # Codes never overlap, so the sum of the windows that begin in a byte is their union.
-            joined = np.add.reduceat(window, edges)
-            at = byte[edges]
+            joined, byte = np.add.reduceat(window, first), byte[first]
             for k, shift in enumerate((16, 8, 0)):
-                out[at + k] |= (joined >> np.uint32(shift)).astype(np.uint8)
-        return out.tobytes(), starts[::STRIDE].astype(np.uint32)
+                out[byte + k] |= (joined >> np.uint32(shift)).astype(np.uint8)
+        return out, edges, [(starts[i:j:STRIDE] - 8 * e).astype("<u4")
+                            for i, j, e in zip(ends[:-1].tolist(), ends[1:].tolist(), edges[:-1].tolist(), strict=True)]
+
+    def decode(self, payload: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The ``STRIDE`` ids that follow each bit offset in ``at``, as a row of 32-bit numbers.
 
-    def decode(self, payload: bytes, checkpoints: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` ids of a block, as unsigned 32-bit numbers."""
-        raw = np.frombuffer(payload, np.uint8).astype(np.uint32)
+        A row runs on past the end of its block; the caller knows how many ids count.
+        """
+        raw = np.concatenate((payload, np.zeros(2, np.uint8))).astype(np.uint32)
         window = (raw[:-2] << np.uint32(16)) | (raw[1:-1] << np.uint32(8)) | raw[2:]
-        at = checkpoints.astype(np.int64)
-        out = np.empty((STRIDE, len(at)), np.uint32)
-        last = len(window) - 1
+        at, last = at.astype(np.int64), len(window) - 1
+        out = np.empty((STRIDE, len(at)), "<u4")
         for k in range(STRIDE):
             code = (window[np.minimum(at >> 3, last)] >> (8 - (at & 7)).astype(np.uint32)) & np.uint32((1 << LIMIT) - 1)
             out[k] = self.next_id[code]
             at += self.next_size[code]
-        return out.T.reshape(-1)[:n]
+        return np.ascontiguousarray(out.T)

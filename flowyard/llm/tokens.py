@@ -10,6 +10,7 @@ that of encoding every text by itself, several times faster.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import cache
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text worked on at once, and distinct pieces remembered by a worker process.
-BLOCK_BYTES, MEMORY = 8 << 20, 1_000_000
+BLOCK_BYTES, MEMORY = 8 << 20, 600_000
 
 # Kinds of bytes: part of a longer character or of none of these, white space to cut at, other white space or
 # separator, letter, mark.
@@ -55,11 +56,12 @@ class TextEncoder:
         self.splits = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
                        and not spec.get("normalizer") and not spec.get("truncation") and not spec.get("padding"))
         self.special = [t["content"].encode() for t in spec.get("added_tokens", [])]
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code).type
         self.memory: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.code, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _remembered(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self.memory.get, pieces))
@@ -83,13 +85,15 @@ class TextEncoder:
         pieces = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(raw)])
         coded = pieces.dictionary_encode()
+        which = coded.indices.to_numpy()
         found = self._remembered(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype().itemsize
-        first, which = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        first = np.cumsum(sizes) - sizes
         ids, sizes = np.frombuffer(b"".join(found), self.dtype), sizes[which]
         ends = np.concatenate(([0], np.cumsum(sizes)))
-        ids = ids[np.repeat(first[which] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[np.searchsorted(starts, offsets)]
+        at = np.repeat((first[which] - ends[:-1]).astype(np.int32), sizes)
+        at += np.arange(len(at), dtype=np.int32)
+        return ids[at], ends[np.searchsorted(starts, offsets)]
 
     def encode(self, texts: pa.Array):
         """Yield ``(ids, ends)`` per block of texts: all ids of the block, and where each text begins and the last ends.

@@ -36,15 +36,18 @@ def test_code_lengths_are_optimal_and_limited():
         code_lengths(np.ones(5, int), 2)
 
 
-@pytest.mark.parametrize("n", [0, 1, STRIDE, STRIDE + 1, 10_000])
-def test_ids_come_back_from_their_bits(n):
-    rng = np.random.default_rng(n)
-    ids = np.minimum(rng.geometric(0.02, n) * 7, 50_000)
+def test_blocks_come_back_from_their_bits():
+    rng = np.random.default_rng(5)
+    sizes = [0, 1, STRIDE, STRIDE + 1, 0, 3, 10_000]
+    ends = np.cumsum([0, *sizes])
+    ids = np.minimum(rng.geometric(0.02, ends[-1]) * 7, 50_000)
     kinds, counts = np.unique(ids, return_counts=True)
-    code = CodeBook(kinds, code_lengths(counts))
-    payload, checkpoints = code.encode(ids)
-    assert code.decode(payload, checkpoints, n).tolist() == ids.tolist()
-    assert len(payload) <= 2 * n + 4
+    book = CodeBook(kinds, code_lengths(counts))
+    payload, edges, checkpoints = book.encode(ids, ends)
+    assert len(payload) <= 2 * len(ids)
+    for k, n in enumerate(sizes):
+        got = book.decode(payload[edges[k]: edges[k + 1]], checkpoints[k]).reshape(-1)[:n]
+        assert got.tolist() == ids[ends[k]: ends[k + 1]].tolist()
 
 
 def test_encoder_matches_the_plain_tokenizer():
@@ -60,7 +63,7 @@ def test_encoder_matches_the_plain_tokenizer():
 
 def test_stored_ids_are_read_back_in_order(spark, scratch):
     texts = invented_texts(80) + ODD_TEXTS + ["copy"] * 40
-    token_store.write_tokens(documents(spark, texts).orderBy("text"), f"{scratch}/store", VOCABULARY, block_ids=500)
+    token_store.write_tokens(documents(spark, texts).orderBy("text"), f"{scratch}/store", VOCABULARY)
     rows = sorted(token_store.read_tokens(spark, f"{scratch}/store").collect(), key=lambda r: r.doc_id)
     coder, start = Tokenizer.from_file(VOCABULARY), 0
     assert len(rows) == len(texts)
