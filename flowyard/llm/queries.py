@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowyard.llm import packing, sharding, simhash, token_store, url_rules
+from flowyard.llm import decontamination, packing, quality_rules, sharding, simhash, token_store, url_rules
 from flowyard.session import read_table, run_folder
 
 #: Hosts and paths whose pages are taken or left out.
@@ -54,3 +54,14 @@ def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
     token_store.write_tokens(read_table(spark, base, "documents"), folder, tokenizer_file())
     ids = token_store.read_tokens(spark, folder)
     return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def cleaned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Text measures of every document and whether the line rules keep it."""
+    return quality_rules.clean_documents(read_table(spark, base, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def leaked_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that contain passages of the benchmark, with the passages."""
+    return decontamination.find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

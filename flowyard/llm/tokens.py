@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text worked on at once, and distinct pieces remembered by a worker process.
-BLOCK_BYTES, MEMORY = 8 << 20, 600_000
+BLOCK_BYTES, MEMORY = 8 << 20, 500_000
+#: Strings given to the tokenizer in one call.
+BATCH = 4096
 
 # Kinds of bytes: part of a longer character or of none of these, white space to cut at, other white space or
 # separator, letter, mark.
@@ -61,7 +63,11 @@ class TextEncoder:
         self.memory: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array(self.code, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out: list[bytes] = []
+        for at in range(0, len(texts), BATCH):  # the tokenizer's own results are many times larger than the ids
+            out += [array(self.code, x.ids).tobytes()
+                    for x in self.tokenizer.encode_batch_fast(texts[at: at + BATCH], add_special_tokens=False)]
+        return out
 
     def _remembered(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self.memory.get, pieces))
