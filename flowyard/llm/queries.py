@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowyard.llm import decontamination, packing, quality_rules, sharding, simhash, token_store, url_rules
+from flowyard.llm import (decontamination, license_scan, packing, quality_model, quality_rules, sharding, simhash, token_store,
+                          url_rules)
+from flowyard.llm.common import id_bucket
 from flowyard.session import read_table, run_folder
 
 #: Hosts and paths whose pages are taken or left out.
@@ -65,3 +67,21 @@ def cleaned_documents(spark: SparkSession, base: str) -> DataFrame:
 def leaked_passages(spark: SparkSession, base: str) -> DataFrame:
     """Documents that contain passages of the benchmark, with the passages."""
     return decontamination.find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """License notices in all documents, with how much of each is there and where."""
+    return license_scan.scan_licenses(read_table(spark, base, "documents"))
+
+
+def scored_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Quality scores of all documents, learned from two thirds of the labelled ones."""
+    return quality_scores(read_table(spark, base, "documents").select("doc_id", "text"), read_table(spark, base, "labels")).select(
+        "doc_id", "held_out", "score", "predicted")
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``held_out``, ``score`` and ``predicted`` to each row of ``docs``; a third of the ids is never learned from."""
+    held_out = id_bucket(F.col("doc_id"), 3) == 1
+    scored = quality_model.score_quality(docs, labels, learns=~held_out)
+    return scored.withColumns({"held_out": held_out, "predicted": (F.col("score") >= 0.5).cast("int")})
