@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowyard.llm import (decontamination, license_scan, packing, quality_model, quality_rules, sharding, simhash, token_store,
+from flowyard.llm import (decontamination, language_model, license_scan, packing, quality_model, quality_rules, sharding, simhash, token_store,
                           url_rules)
 from flowyard.llm.common import id_bucket
 from flowyard.session import read_table, run_folder
@@ -85,3 +85,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held_out = id_bucket(F.col("doc_id"), 3) == 1
     scored = quality_model.score_quality(docs, labels, learns=~held_out)
     return scored.withColumns({"held_out": held_out, "predicted": (F.col("score") >= 0.5).cast("int")})
+
+
+def modelled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Log probabilities of all documents under language models learned from nine tenths of them."""
+    docs, held_out = read_table(spark, base, "documents"), id_bucket(F.col("doc_id"), 10) == 0
+    return language_model.score_texts(docs, learns=~held_out).withColumn("held_out", id_bucket(F.col("doc_id"), 10) == 0)
