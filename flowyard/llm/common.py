@@ -22,6 +22,17 @@ def staged(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def settled(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add or replace columns that are costly to compute.
+
+    The optimiser copies the expression of an ordinary column into every filter
+    on it, and nested ones multiply. These columns come out of a generator with
+    one row, past which filters are not moved.
+    """
+    one = F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+    return df.select(*[df[c] for c in df.columns if c not in columns], one)
+
+
 def text_words(text: Column) -> Column:
     """The words of a text as an array; an empty array for a null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), NON_WORD), "")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowyard.llm.common import NON_WORD, text_words
+from flowyard.llm.common import NON_WORD, settled, text_words
 
 #: Characters that menus, markup and decoration are made of.
 SYMBOLS = "[#*$%&|<>]"
@@ -61,12 +61,12 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Most texts repeat no window, which a hash set tells without sorting.
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     ordered = hashed.withColumn("_sorted", F.when(repeats, marked))
-    return (ordered.withColumns({
+    return settled(ordered, {
         "n_words": n.cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": _count(text, SYMBOLS + "+").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.when(F.col("_sorted").isNotNull(), covered).otherwise(F.lit(0)).cast("long")})
-        .drop("_words", "_lines", "_windows", "_sorted"))
+        "n_repeat_words": F.when(F.col("_sorted").isNotNull(), covered).otherwise(F.lit(0)).cast("long"),
+    }).drop("_words", "_lines", "_windows", "_sorted")
 
 
 def clean_documents(docs: DataFrame, text_col: str = "text", max_lost: float = 0.3, min_words: int = 10,
@@ -81,7 +81,7 @@ def clean_documents(docs: DataFrame, text_col: str = "text", max_lost: float = 0
     """
     measured = text_measures(docs, text_col)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    cleaned = measured.withColumn("clean_text", F.array_join(F.filter(F.split(text, "\n"), line_passes), "\n"))
+    cleaned = settled(measured, {"clean_text": F.array_join(F.filter(F.split(text, "\n"), line_passes), "\n")})
     left = F.length(F.regexp_replace("clean_text", NON_WORD, ""))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (cleaned.withColumn("base_failed", failed)
