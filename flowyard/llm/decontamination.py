@@ -30,10 +30,14 @@ def comparable_words(text: Column) -> Column:
 
 
 def _seeds(df: DataFrame) -> DataFrame:
-    """A row for each window of ``words`` and mask: ``at``, the window's first word, and ``seed``, its hash."""
+    """A row for each window of ``words`` and mask: ``at``, the window's first word, and ``seed``, its hash.
+
+    Words are hashed once, so a seed combines seven numbers instead of seven strings.
+    """
+    df = df.withColumn("numbers", F.transform("words", lambda w: F.xxhash64(w)))
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW))
-    masked = F.array(*[F.xxhash64(F.lit(k), *[F.get("words", F.col("at") + i) for i in mask]) for k, mask in enumerate(MASKS)])
-    return df.withColumn("at", F.explode(starts)).withColumn("seed", F.explode(masked))
+    masked = F.array(*[F.xxhash64(F.lit(k), *[F.get("numbers", F.col("at") + i) for i in mask]) for k, mask in enumerate(MASKS)])
+    return df.withColumn("at", F.explode(starts)).withColumn("seed", F.explode(masked)).drop("numbers")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
