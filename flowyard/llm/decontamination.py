@@ -29,13 +29,13 @@ def comparable_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(df: DataFrame) -> DataFrame:
-    """A row for each window of ``words`` and mask: ``at``, the window's first word, and ``seed``, its hash.
+def _seeds(df: DataFrame, step: int) -> DataFrame:
+    """A row for every ``step``-th window of ``words`` and each mask: ``at``, the window's first word, and ``seed``, its hash.
 
     Words are hashed once, so a seed combines seven numbers instead of seven strings.
     """
     df = df.withColumn("numbers", F.transform("words", lambda w: F.xxhash64(w)))
-    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW))
+    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW, F.lit(step)))
     masked = F.array(*[F.xxhash64(F.lit(k), *[F.get("numbers", F.col("at") + i) for i in mask]) for k, mask in enumerate(MASKS)])
     return df.withColumn("at", F.explode(starts)).withColumn("seed", F.explode(masked)).drop("numbers")
 
@@ -47,17 +47,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Returns ``id_col``, ``item_id``, ``word`` (where the first agreeing stretch
     would begin in the document, in words; below zero if its start is cut off)
     and ``agreement``, the best share of equal words. A stretch is 20 words of
-    the passage, or all of a shorter one. Passages of fewer than ten words are
+    the passage, or all of a shorter one. Passages of up to ten words are
     too common to count as leaks. Null and empty texts match nothing, repeated
     rows give one pair, and extra columns are ignored.
     """
     items = benchmark.select(F.col(item_id).alias("item"), comparable_words(F.col(item_text)).alias("words"))
     begin = F.greatest(F.lit(0), F.least(F.col("at") - (STRETCH - WINDOW) // 2, F.size("words") - STRETCH))
-    seeds = staged(_seeds(items).withColumn("begin", begin).select(
+    seeds = staged(_seeds(items.filter(F.size("words") > WINDOW), 1).withColumn("begin", begin).select(
         "seed", "item", (F.col("at") - F.col("begin")).alias("lead"), F.slice("words", F.col("begin") + 1, STRETCH).alias("stretch"))
         .distinct(), "benchmark-seeds")
     blocks = max(1, -(-seeds.count() // BROADCAST_ROWS))
-    texts = _seeds(docs.select(F.col(id_col).alias("doc"), comparable_words(F.col(text_col)).alias("words")))
+    # The benchmark's windows are all known, so every second window of a document meets each stretch of eleven words.
+    texts = _seeds(docs.select(F.col(id_col).alias("doc"), comparable_words(F.col(text_col)).alias("words")), 2)
     first = F.col("at") - F.col("lead")
     # Written out place by place: the comparison then runs inside the join, and no row carries a whole text out of it.
     equal = sum((F.when(F.get("stretch", F.lit(i)) == F.get("words", first + i), 1).otherwise(0) for i in range(STRETCH)), F.lit(0))
