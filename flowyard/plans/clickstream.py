@@ -38,7 +38,8 @@ def decode_records(records: DataFrame, data: str = "data") -> DataFrame:
 
     Absent fields read as ``''``; a JSON null stays NULL.
     """
-    text = F.decode(F.try_to_binary(F.col(data), F.lit("base64")), "UTF-8")
+    # Bytes that are not UTF-8 give a null here, like any other payload that does not decode.
+    text = F.try_validate_utf8(F.try_to_binary(F.col(data), F.lit("base64")).cast("string"))
     keys = F.json_object_keys(text)
     parsed = F.from_json(text, CLICK_SCHEMA)
     out = records.withColumn("_text", text).withColumn("_keys", keys).withColumn("_j", parsed)

@@ -14,19 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from flowyard.sources.tables import exists
-from flowyard.streaming.common import run_to_completion
+from flowyard.streaming.common import read_table_stream, run_to_completion
 
 
 def ingest_new_files(spark: SparkSession, folder: str, pattern: str, checkpoint: str, staging: str) -> DataFrame:
-    """Rows of files matching ``pattern`` in ``folder`` that no earlier run consumed."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    """Rows of tables matching ``pattern`` in ``folder`` (files or folders of part files) that no earlier run consumed."""
+    landed = read_table_stream(spark, folder, pattern)
+    schema = landed.schema
     out = f"{staging.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    q = (spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
-         .writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
+    q = (landed.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_completion(q)
     if not exists(spark, out):

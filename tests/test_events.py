@@ -239,3 +239,13 @@ def test_trip_event_counts_match_replay(spark, sf001):
             errors += 1
     got = TR.trip_event_counts_from_tables(spark, sf001).collect()[0]
     assert (got.applied_starts, got.applied_ends, got.skipped_ends, got.errors) == (starts, applied, ends - applied, errors)
+
+
+def test_payloads_that_are_not_utf8_fail_alone(spark):
+    import base64
+
+    from flowyard.plans.clickstream import decode_records
+    # Made-up payloads, one of them deliberately corrupted.
+    rows = [("a", base64.b64encode(b'{"id": "1", "city": "\xff\xfe"}').decode()), ("b", base64.b64encode(b'{"id": "2"}').decode())]
+    got = {r.record_id: r for r in decode_records(spark.createDataFrame(rows, "record_id string, data string")).collect()}
+    assert not got["a"]._ok and got["b"]._ok and got["b"]._f_id == "2"

@@ -125,3 +125,23 @@ def test_trip_stream_compaction_keeps_state(spark, sf001, scratch, monkeypatch):
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, want.collect()))
     counts = spark.read.parquet(f"{scratch}/state/counts").collect()
     assert sum(r.applied_ends for r in counts) == TR.event_counts(events).collect()[0].applied_ends
+
+
+def test_tables_stored_as_folders_and_old_files_are_read(spark, sf001, scratch):
+    import os
+    import time
+
+    from flowyard.sources.landing import ingest_new_files
+    plays = spark.read.parquet(f"{sf001}/plays.parquet")
+    plays.repartition(3).write.parquet(f"{scratch}/in/plays.parquet")
+
+    def new_rows():
+        return ingest_new_files(spark, f"{scratch}/in", "plays.parquet", f"{scratch}/seen", f"{scratch}/staged").count()
+
+    assert new_rows() == plays.count()
+    plays.limit(7).coalesce(1).write.mode("append").parquet(f"{scratch}/in/plays.parquet")
+    newest = max((e.path for e in os.scandir(f"{scratch}/in/plays.parquet") if e.name.startswith("part-")), key=os.path.getmtime)
+    month_ago = time.time() - 31 * 86400
+    os.utime(newest, (month_ago, month_ago))
+    assert new_rows() == 7
+    assert new_rows() == 0
