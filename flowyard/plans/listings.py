@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -427,3 +427,23 @@ WITH latest AS (SELECT id, max(last_modified_timestamp) AS m FROM apartments WHE
 at_latest AS (SELECT DISTINCT a.* FROM apartments a JOIN latest l ON a.id = l.id AND a.last_modified_timestamp = l.m)
 SELECT * FROM at_latest WHERE id IN (SELECT id FROM at_latest GROUP BY id HAVING count(*) > 1)
 """
+
+
+def listing_price_history(apartments: DataFrame) -> DataFrame:
+    """Every price a listing has had and when it took effect; versions without a price are passed over."""
+    versions = (apartments.where(F.col("price").isNotNull())
+                .select("id", F.col("last_modified_timestamp").alias("effective_at"), "price").distinct())
+    before = F.lag("price").over(Window.partitionBy("id").orderBy("effective_at"))
+    return versions.withColumn("_before", before).where(~F.col("price").eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def listing_price_history_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return listing_price_history(*_t(spark, base, "apartments"))
+
+
+LISTING_PRICE_HISTORY_SQL = """
+SELECT id, effective_at, price FROM (
+  SELECT *, lag(price) OVER (PARTITION BY id ORDER BY effective_at) AS before
+  FROM (SELECT DISTINCT id, last_modified_timestamp AS effective_at, price FROM apartments WHERE price IS NOT NULL))
+WHERE price IS DISTINCT FROM before
+"""

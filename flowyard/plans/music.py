@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flowyard.functions.times import parse_seconds
 from flowyard.functions.values import bucketize
 from flowyard.operators.joins import bounded_broadcast
+from flowyard.operators.profile import normalize_text
 from flowyard.session import pin_utc, read_table
 
 # Listener age bins, right-closed: (low, high] -> label, youngest first.
@@ -304,3 +305,26 @@ SELECT listen_date, CAST(daily_rank AS INTEGER) AS daily_rank, track_genre, trac
 FROM (SELECT *, rank() OVER (PARTITION BY listen_date ORDER BY play_count DESC) AS daily_rank FROM top)
 WHERE daily_rank <= 5
 """
+
+
+def hourly_plays_by_country(plays: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Counted plays per listening hour and cleaned listener country; unknown listeners count under a null country."""
+    per_user = counted_plays(plays).groupBy("listen_date", "listen_hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    countries = (normalize_text(listeners.select("user_id", F.col("user_country").alias("country")), ["country"])
+                 .groupBy("user_id").agg(F.max("country").alias("country")))
+    return (per_user.join(countries, "user_id", "left").groupBy("listen_date", "listen_hour", "country")
+            .agg(F.sum("n").alias("plays")))
+
+
+def hourly_plays_by_country_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    pin_utc(spark)
+    return hourly_plays_by_country(read_table(spark, base, "plays"), read_table(spark, base, "listeners"))
+
+
+HOURLY_PLAYS_BY_COUNTRY_SQL = r"""
+SELECT CAST(substr(listen_time, 1, 10) AS DATE) AS listen_date, CAST(substr(listen_time, 12, 2) AS INT) AS listen_hour,
+       country, count(*) AS plays
+FROM plays LEFT JOIN (SELECT DISTINCT user_id, nullif(nullif(lower(trim(user_country)), ''), '?') AS country FROM listeners) USING (user_id)
+WHERE regexp_full_match(listen_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+GROUP BY ALL
+"""

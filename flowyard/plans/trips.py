@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowyard.functions.times import parse_seconds
 from flowyard.session import pin_utc, read_table
 
 TRIP_FIELDS = ["trip_id", "pickup_location_id", "dropoff_location_id", "vendor_id", "pickup_datetime",
@@ -134,3 +135,17 @@ def trip_event_counts_from_tables(spark: SparkSession, base: str) -> DataFrame:
     c = event_counts(read_table(spark, base, "trip_events"))
     return c.select("applied_starts", "applied_ends",
                     (F.col("end_records") - F.col("applied_ends")).alias("skipped_ends"), "errors")
+
+
+def daily_durations(state: DataFrame) -> DataFrame:
+    """Per pickup date: finished trips and their longest, shortest and mean duration in hours."""
+    began, ended = parse_seconds("pickup_datetime"), parse_seconds("dropoff_datetime")
+    trips = state.select(F.to_date(F.substring("pickup_datetime", 1, 10)).alias("pickup_date"),
+                         ((F.unix_timestamp(ended) - F.unix_timestamp(began)) / 3600).alias("hours"))
+    return (trips.where(F.col("hours").isNotNull()).groupBy("pickup_date")
+            .agg(F.count(F.lit(1)).alias("finished_trips"), F.max("hours").alias("max_duration"),
+                 F.min("hours").alias("min_duration"), F.avg("hours").alias("avg_duration")))
+
+
+def trip_daily_durations_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return daily_durations(trip_state_batch_from_tables(spark, base))
