@@ -1,10 +1,11 @@
 """Scheduled batch loads: gate the landed files, compute reports, merge them into serving tables.
 
-Each job consumes landed files once (see ``flowyard.sources.landing``),
-checks them, computes its reports with the same functions as the ad hoc
-queries, and merges the results into keyed tables that are written as new
-versions. A rerun over the same files finds nothing new, fails its gate and
-changes nothing.
+Each job takes landed files once (see ``flowyard.sources.landing``), checks
+them, computes its reports with the same functions as the ad hoc queries, and
+merges the results into keyed tables that are written as new versions. Only
+then do the files count as loaded, so a run that fails or is stopped by its
+gate loses nothing. A rerun over the same files finds nothing new and changes
+nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from flowyard.operators.validation import required_column_report
 from flowyard.plans import music, profiling, shop
 from flowyard.session import pin_utc, run_folder
 from flowyard.sources.files import read_csv, write_csv
-from flowyard.sources.landing import ingest_new_files
+from flowyard.sources.landing import LandedTable, land_files
 from flowyard.sources.tables import VersionedTable
 
 
@@ -30,11 +31,17 @@ def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6]
 
 
-def _consume(spark: SparkSession, landing: str, root: str, names: list[str]) -> dict[str, DataFrame]:
-    return {n: ingest_new_files(spark, landing, f"{n}.parquet", f"{root}/_consumed/{n}", f"{root}/staging/{n}")
+def _land(spark: SparkSession, landing: str, root: str, names: list[str]) -> dict[str, LandedTable]:
+    return {n: land_files(spark, landing, f"{n}.parquet", f"{root}/_consumed/{n}", f"{root}/staging/{n}")
             for n in names}
 
 
+def _plays_of_new_days(plays: LandedTable) -> DataFrame:
+    """All plays of the days that have new ones, so that late plays add to a day instead of replacing it."""
+    days = music.counted_plays(plays.new()).select(F.col("listen_date").alias("_day")).distinct()
+    return plays.all().join(days, F.substring("listen_time", 1, 10).try_cast("date") == F.col("_day"), "left_semi")
+
+
 # --- music: daily genre and hourly KPIs -------------------------------------------
 
 GENRE_KEYS = ["listen_date", "track_genre"]
@@ -42,19 +49,23 @@ HOURLY_KEYS = ["listen_date", "listen_hour"]
 
 
 def music_daily_kpi_load(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Gate landed plays, songs and listeners, then replace KPI rows by key; returns the genre table."""
+    """Gate new plays and the songs and listeners known so far, then replace KPI rows by key; returns the genre table."""
     root = root.rstrip("/")
-    data = _consume(spark, landing, root, ["plays", "songs", "listeners"])
-    report = required_column_report(spark, data, profiling.MUSIC_REQUIRED)
+    landed = _land(spark, landing, root, ["plays", "songs", "listeners"])
+    gated = {"plays": landed["plays"].new(), "songs": landed["songs"].all(), "listeners": landed["listeners"].all()}
+    report = required_column_report(spark, gated, profiling.MUSIC_REQUIRED)
     report.write.mode("overwrite").parquet(f"{root}/gate_reports/run={_stamp()}")
     genre_table = VersionedTable(spark, f"{root}/warehouse/genre_daily_kpis", _GENRE_SCHEMA)
     hourly_table = VersionedTable(spark, f"{root}/warehouse/hourly_kpis", _HOURLY_SCHEMA)
     if not report.select("ready").first()["ready"]:
         return genre_table.read()
-    genre = music.genre_daily_kpis(data["plays"], data["songs"])
-    hourly = music.hourly_kpis(data["plays"], data["songs"], data["listeners"])
+    plays, songs = _plays_of_new_days(landed["plays"]), landed["songs"].latest("track_id")
+    genre = music.genre_daily_kpis(plays, songs)
+    hourly = music.hourly_kpis(plays, songs, landed["listeners"].latest("user_id"))
     genre_table.commit(replace_by_key(genre_table.read(), genre, GENRE_KEYS))
     hourly_table.commit(replace_by_key(hourly_table.read(), hourly, HOURLY_KEYS))
+    for table in landed.values():
+        table.mark_loaded()
     return genre_table.read()
 
 
@@ -99,15 +110,17 @@ def chart_report_rows(report: DataFrame) -> DataFrame:
 def track_chart_load(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Gate on non-empty plays and songs, write the chart report, merge it into the serving table."""
     root = root.rstrip("/")
-    data = _consume(spark, landing, root, ["plays", "songs"])
+    landed = _land(spark, landing, root, ["plays", "songs"])
     serving = VersionedTable(spark, f"{root}/serving/daily_chart", _CHART_SCHEMA)
-    if data["plays"].limit(1).count() == 0 or data["songs"].limit(1).count() == 0:
+    if landed["plays"].new().isEmpty() or landed["songs"].all().isEmpty():
         return serving.read()
-    chart = music.daily_chart(music.top_tracks_per_genre(data["plays"], data["songs"]))
+    chart = music.daily_chart(music.top_tracks_per_genre(_plays_of_new_days(landed["plays"]), landed["songs"].latest("track_id")))
     path = f"{root}/reports/daily_chart/run={_stamp()}"
     write_csv(chart, path)
     text = read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in chart.columns]))
     serving.commit(merge_columns(serving.read(), chart_report_rows(text), CHART_KEYS, CHART_UPDATES))
+    for table in landed.values():
+        table.mark_loaded()
     return serving.read()
 
 
@@ -120,19 +133,23 @@ _MONEY = "decimal(38,10)"
 def shop_daily_kpi_load(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Validate landed shop files; if all are valid, upsert category and order KPIs.
 
+    Rows of an invalid dataset are rejected; the valid ones wait for its next landing.
     Money and rates are stored as decimals; the returned category table shows
     them as doubles.
     """
     root = root.rstrip("/")
-    data = _consume(spark, landing, root, list(profiling.SHOP_CONTRACTS))
-    _, n_valid = profiling.validate_and_promote(data, profiling.SHOP_CONTRACTS, f"{root}/validated/run={_stamp()}")
+    landed = _land(spark, landing, root, list(profiling.SHOP_CONTRACTS))
+    data = {name: table.new() for name, table in landed.items()}
+    report, n_valid = profiling.validate_and_promote(data, profiling.SHOP_CONTRACTS, f"{root}/validated/run={_stamp()}")
     cat_schema = T.StructType([T.StructField("order_date", T.DateType()), T.StructField("category", T.StringType()),
                                T.StructField("daily_revenue", T.DecimalType(38, 10)),
                                T.StructField("avg_order_value", T.DecimalType(38, 10)),
                                T.StructField("avg_return_rate", T.DecimalType(38, 10))])
     categories = VersionedTable(spark, f"{root}/serving/category_daily_kpis", cat_schema)
-    if n_valid == len(profiling.SHOP_CONTRACTS):
-        o, i, p = data["shop_orders"], data["order_items"], data["products"]
+    for row in report.where("not valid").collect():
+        landed[row["dataset"]].reject()
+    if n_valid == len(profiling.SHOP_CONTRACTS) and not data["shop_orders"].isEmpty():
+        o, i, p = data["shop_orders"], data["order_items"], landed["products"].latest("id")
         cat = shop.category_daily_kpis(o, i, p)
         cat = cat.select("order_date", "category", *[F.col(c).cast(_MONEY).alias(c) for c in
                                                      ["daily_revenue", "avg_order_value", "avg_return_rate"]])
@@ -143,6 +160,8 @@ def shop_daily_kpi_load(spark: SparkSession, landing: str, root: str) -> DataFra
         orders_table = VersionedTable(spark, f"{root}/serving/order_daily_kpis", daily.schema)
         categories.commit(upsert(categories.read(), cat, CATEGORY_KEYS))
         orders_table.commit(upsert(orders_table.read(), daily, ["order_date"]))
+        for table in landed.values():
+            table.mark_loaded()
     return categories.read().select("order_date", "category",
                                     *[F.col(c).cast("double").alias(c) for c in
                                       ["daily_revenue", "avg_order_value", "avg_return_rate"]])
@@ -174,7 +193,8 @@ def orders_lakehouse_upsert(spark: SparkSession, landing: str, root: str, cutoff
     Products are upserted on id into a flat table. Returns the orders table.
     """
     root = root.rstrip("/")
-    data = _consume(spark, landing, root, ["shop_orders", "products"])
+    landed = _land(spark, landing, root, ["shop_orders", "products"])
+    data = {name: table.new() for name, table in landed.items()}
     parsed = data["shop_orders"].withColumn("_ts", parse_utc_text("created_at"))
     bad = F.col("_ts").isNull() | F.col("order_id").isNull()
     parsed.where(bad).drop("_ts").write.mode("overwrite").parquet(f"{root}/quarantine/run={_stamp()}")
@@ -183,9 +203,13 @@ def orders_lakehouse_upsert(spark: SparkSession, landing: str, root: str, cutoff
     orders = VersionedTable(spark, f"{root}/lakehouse/orders", _ORDERS_SCHEMA, partition_by=["order_date"])
     cut = F.lit(cutoff).cast("date")
     for load in (good.where(F.col("order_date") < cut), good.where(F.col("order_date") >= cut)):
-        lakehouse_upsert(orders, load, ["order_id"], f"{root}/rejected/orders")
+        if not load.isEmpty():
+            lakehouse_upsert(orders, load, ["order_id"], f"{root}/rejected/orders")
     products = VersionedTable(spark, f"{root}/lakehouse/products", data["products"].schema)
-    lakehouse_upsert(products, data["products"], ["id"], f"{root}/rejected/products")
+    if not data["products"].isEmpty():
+        lakehouse_upsert(products, data["products"], ["id"], f"{root}/rejected/products")
+    for table in landed.values():
+        table.mark_loaded()
     return orders.read()
 
 

@@ -1,10 +1,10 @@
-"""Consume each landed file exactly once.
+"""Land new files once, and keep their rows until a job has loaded them.
 
 Landed files are read through a file stream with ``availableNow``: the stream
-checkpoint records which files were consumed, so a rerun sees only files
-that landed since, and nothing has to be moved or deleted to "archive" them.
-Each run stages the new rows under its own folder, which the job then reads
-as an ordinary table.
+checkpoint records which files were taken, so nothing has to be moved or
+deleted to "archive" them. Their rows are staged as numbered batches. A batch
+stays new until the job marks it loaded, after its last commit, so a job that
+fails on the way or is stopped by its gate finds the same rows on its next run.
 """
 
 from __future__ import annotations
@@ -12,23 +12,68 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flowyard.sources.tables import exists
+from flowyard.sources.tables import _fs, exists, list_dirs
 from flowyard.streaming.common import read_table_stream, run_to_completion
 
 
-def ingest_new_files(spark: SparkSession, folder: str, pattern: str, checkpoint: str, staging: str) -> DataFrame:
-    """Rows of tables matching ``pattern`` in ``folder`` (files or folders of part files) that no earlier run consumed."""
-    landed = read_table_stream(spark, folder, pattern)
-    schema = landed.schema
-    out = f"{staging.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
+class LandedTable:
+    """The staged batches of one table: ``landed_batch=<n>/attempt=<id>``, of which one complete attempt counts."""
+
+    def __init__(self, spark: SparkSession, staging: str, schema: T.StructType) -> None:
+        self.spark, self.staging, self.schema = spark, staging, schema
+        self.batches: dict[str, str] = {}
+        for batch in list_dirs(spark, staging):
+            folder = f"{staging}/{batch}"
+            complete = [a for a in sorted(list_dirs(spark, folder)) if exists(spark, f"{folder}/{a}/_SUCCESS")]
+            if complete and not exists(spark, f"{folder}/_rejected"):
+                self.batches[folder] = f"{folder}/{complete[0]}"
+        self.pending = [b for b in self.batches if not exists(spark, f"{b}/_loaded")]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], T.StructType([*self.schema.fields, T.StructField("landed_batch", T.IntegerType())]))
+        return self.spark.read.schema(self.schema).option("basePath", self.staging).parquet(*folders)
+
+    def new(self) -> DataFrame:
+        """Rows that no job has loaded yet."""
+        return self._read([self.batches[b] for b in self.pending]).select(*self.schema.fieldNames())
+
+    def all(self) -> DataFrame:
+        """All rows that ever landed, without rejected batches."""
+        return self._read(list(self.batches.values())).select(*self.schema.fieldNames())
+
+    def latest(self, key: str) -> DataFrame:
+        """For each ``key``, its rows in the newest batch that has it: later catalogues replace earlier ones."""
+        rows = self._read(list(self.batches.values()))
+        newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max("landed_batch").alias("_newest"))
+        same = rows[key].eqNullSafe(newest["_key"]) & (rows["landed_batch"] == newest["_newest"])
+        return rows.join(newest, same, "left_semi").select(*self.schema.fieldNames())
+
+    def _mark(self, name: str) -> None:
+        for batch in self.pending:
+            fs, path, _ = _fs(self.spark, f"{batch}/{name}")
+            fs.mkdirs(path)
+
+    def mark_loaded(self) -> None:
+        """Count the new rows as loaded; call it after the last commit."""
+        self._mark("_loaded")
+
+    def reject(self) -> None:
+        """Leave the new rows out of every later run."""
+        self._mark("_rejected")
+
+
+def land_files(spark: SparkSession, folder: str, pattern: str, checkpoint: str, staging: str) -> LandedTable:
+    """Stage the tables matching ``pattern`` in ``folder`` (files or folders of part files) that no earlier run took."""
+    landed, staging = read_table_stream(spark, folder, pattern), staging.rstrip("/")
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.parquet(f"{staging}/landed_batch={batch_id}/attempt=a{uuid.uuid4().hex[:12]}")
 
     q = (landed.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_completion(q)
-    if not exists(spark, out):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
+    return LandedTable(spark, staging, landed.schema)

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowyard.plans import loads as LD
@@ -45,6 +46,34 @@ def test_music_daily_load_blocks_on_missing_column(spark, sf001, scratch):
     assert out.count() == 0
 
 
+def _add(df, landing, name):
+    """Land more rows of a table that is a folder of part files."""
+    df.coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+
+def _rows(df):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+
+
+def test_music_daily_load_over_several_landings(spark, sf001, scratch, monkeypatch):
+    plays, songs, listeners = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("plays", "songs", "listeners"))
+    landing, root = os.path.join(scratch, "in"), os.path.join(scratch, "job")
+    parts = [plays.where(F.pmod(F.xxhash64("listen_time"), F.lit(2)) == k) for k in (0, 1)]
+    _add(parts[0], landing, "plays")
+    _add(songs, landing, "songs")
+    _add(listeners.limit(0), landing, "listeners")
+    assert LD.music_daily_kpi_load(spark, landing, root).count() == 0  # the gate waits for listeners
+    _add(listeners, landing, "listeners")
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            LD.music_daily_kpi_load(spark, landing, root)
+    first = LD.music_daily_kpi_load(spark, landing, root)
+    assert _rows(first) == _rows(music.genre_daily_kpis(parts[0], songs))
+    _add(parts[1], landing, "plays")  # late plays of the same days; songs and listeners have not changed
+    assert _rows(LD.music_daily_kpi_load(spark, landing, root)) == _rows(music.genre_daily_kpis(plays, songs))
+
+
 def test_track_chart_load_and_rerun(spark, sf001, scratch):
     landing = _landing(spark, sf001, scratch, ["plays", "songs"])
     root = os.path.join(scratch, "job")
@@ -93,6 +122,8 @@ def test_orders_lakehouse_matches_sql_and_rerun(spark, sf001, scratch):
     assert_matches_sql(got, sf001, LD.ORDERS_LAKEHOUSE_UPSERT_SQL)
     assert os.path.isdir(os.path.join(root, "lakehouse/orders/v=2"))
     assert any(d.startswith("order_date=") for d in os.listdir(os.path.join(root, "lakehouse/orders/v=2")))
+    assert LD.orders_lakehouse_upsert(spark, landing, root).count() == got.count()
+    assert not os.path.exists(os.path.join(root, "lakehouse/orders/v=3"))
 
 
 def test_lakehouse_moves_redated_order_and_rejects_clashes(spark, scratch):

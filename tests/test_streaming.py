@@ -131,12 +131,15 @@ def test_tables_stored_as_folders_and_old_files_are_read(spark, sf001, scratch):
     import os
     import time
 
-    from flowyard.sources.landing import ingest_new_files
+    from flowyard.sources.landing import land_files
     plays = spark.read.parquet(f"{sf001}/plays.parquet")
     plays.repartition(3).write.parquet(f"{scratch}/in/plays.parquet")
 
     def new_rows():
-        return ingest_new_files(spark, f"{scratch}/in", "plays.parquet", f"{scratch}/seen", f"{scratch}/staged").count()
+        landed = land_files(spark, f"{scratch}/in", "plays.parquet", f"{scratch}/seen", f"{scratch}/staged")
+        n = landed.new().count()
+        landed.mark_loaded()
+        return n
 
     assert new_rows() == plays.count()
     plays.limit(7).coalesce(1).write.mode("append").parquet(f"{scratch}/in/plays.parquet")
