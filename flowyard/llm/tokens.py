@@ -10,6 +10,7 @@ that of encoding every text by itself, several times faster.
 from __future__ import annotations
 
 import json
+import os
 from array import array
 from functools import cache
 
@@ -118,7 +119,11 @@ class TextEncoder:
 
 @cache
 def encoder(path: str) -> TextEncoder:
-    """The worker process's encoder for a tokenizer file, kept from task to task."""
+    """The worker process's encoder for a tokenizer file, kept from task to task.
+
+    Spark runs a task per core, so the tokenizer's own threads would only add memory and waiting.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)
 
 
