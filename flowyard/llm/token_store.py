@@ -20,7 +20,7 @@ from flowyard.llm.huffman import STRIDE, CodeBook, code_lengths
 from flowyard.llm.tokens import encoded_texts, encoder
 
 #: Token ids and payload bytes worked on at once.
-WORK_IDS, WORK_BYTES = 1 << 21, 2 << 20
+WORK_IDS, WORK_BYTES = 1 << 18, 1 << 19
 
 TEXTS = "id long, n_ids long, checkpoints binary, payload binary"
 
