@@ -1,9 +1,9 @@
 """Find documents that contain passages of a benchmark, also with single words changed.
 
-Windows of ten words are hashed under fixed masks, each of which ignores three
-of the ten places. A changed word therefore leaves some hash of a window intact.
-Hashes that a document shares with the benchmark are only hints: around each of
-them the texts are laid side by side and their equal words counted.
+Windows of both texts are hashed under a shape that leaves out one of five
+places. However a fifth of the words of a stretch are changed, some window of it
+keeps its hash. Hashes that a document shares with the benchmark are only hints:
+around each of them the texts are laid side by side and their equal words counted.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowyard.llm.common import staged
+from flowyard.llm.common import settled, staged
 
-#: Places of a window that each mask compares.
-MASKS = ((0, 2, 3, 5, 6, 8, 9), (0, 1, 3, 4, 6, 7, 9), (1, 2, 4, 5, 7, 8, 9))
-WINDOW = 10
-#: Words of a passage compared around a hit, and the share of them that must agree.
+#: Places of a window that are hashed. In any 11 to 20 words with up to a fifth of them changed, some window is intact at these places.
+SHAPE = (0, 1, 2, 4)
+#: The fewest words of a passage that is searched.
+SHORTEST = 11
+#: Words of a passage compared at once, and the share of them that must agree.
 STRETCH, AGREEMENT = 20, 0.8
 #: Benchmark hashes sent to every executor at once; more of them are searched in blocks.
 BROADCAST_ROWS = 2_000_000
@@ -29,15 +30,18 @@ def comparable_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(df: DataFrame, step: int) -> DataFrame:
-    """A row for every ``step``-th window of ``words`` and each mask: ``at``, the window's first word, and ``seed``, its hash.
+def _seeds(df: DataFrame) -> DataFrame:
+    """A row for every window of ``words``: ``at``, its first word, ``seed``, its hash, and ``numbers``, the hashes of all words.
 
-    Words are hashed once, so a seed combines seven numbers instead of seven strings.
+    Words are hashed once, so a seed combines four numbers instead of four strings.
     """
-    df = df.withColumn("numbers", F.transform("words", lambda w: F.xxhash64(w)))
-    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW, F.lit(step)))
-    masked = F.array(*[F.xxhash64(F.lit(k), *[F.get("numbers", F.col("at") + i) for i in mask]) for k, mask in enumerate(MASKS)])
-    return df.withColumn("at", F.explode(starts)).withColumn("seed", F.explode(masked)).drop("numbers")
+    df = df.withColumn("numbers", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
+    starts = F.when(F.size("numbers") > SHAPE[-1], F.sequence(F.lit(0), F.size("numbers") - 1 - SHAPE[-1]))
+    return df.withColumn("at", F.explode(starts)).withColumn("seed", F.xxhash64(*[F.get("numbers", F.col("at") + i) for i in SHAPE]))
+
+
+def _total(flags: Column) -> Column:
+    return F.aggregate(flags, F.lit(0), lambda a, b: a + b)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -47,26 +51,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Returns ``id_col``, ``item_id``, ``word`` (where the first agreeing stretch
     would begin in the document, in words; below zero if its start is cut off)
     and ``agreement``, the best share of equal words. A stretch is 20 words of
-    the passage, or all of a shorter one. Passages of up to ten words are
-    too common to count as leaks. Null and empty texts match nothing, repeated
+    the passage, or all of a shorter one, and every stretch that agrees is
+    found. Passages of up to ten words are not searched. Null and empty texts match nothing, repeated
     rows give one pair, and extra columns are ignored.
     """
     items = benchmark.select(F.col(item_id).alias("item"), comparable_words(F.col(item_text)).alias("words"))
-    begin = F.greatest(F.lit(0), F.least(F.col("at") - (STRETCH - WINDOW) // 2, F.size("words") - STRETCH))
-    seeds = staged(_seeds(items.filter(F.size("words") > WINDOW), 1).withColumn("begin", begin).select(
-        "seed", "item", (F.col("at") - F.col("begin")).alias("lead"), F.slice("words", F.col("begin") + 1, STRETCH).alias("stretch"))
+    # The part of the passage that holds all stretches around the window.
+    begin = F.greatest(F.lit(0), F.col("at") + SHAPE[-1] + 1 - STRETCH)
+    seeds = staged(_seeds(items.filter(F.size("words") >= SHORTEST)).select(
+        "seed", "item", (F.col("at") - begin).alias("lead"), F.slice("numbers", begin + 1, 2 * STRETCH - SHAPE[-1] - 1).alias("part"))
         .distinct(), "benchmark-seeds")
     blocks = max(1, -(-seeds.count() // BROADCAST_ROWS))
-    # The benchmark's windows are all known, so every second window of a document meets each stretch of eleven words.
-    texts = _seeds(docs.select(F.col(id_col).alias("doc"), comparable_words(F.col(text_col)).alias("words")), 2)
+    texts = _seeds(docs.select(F.col(id_col).alias("doc"), comparable_words(F.col(text_col)).alias("words")))
     first = F.col("at") - F.col("lead")
-    # Written out place by place: the comparison then runs inside the join, and no row carries a whole text out of it.
-    equal = sum((F.when(F.get("stretch", F.lit(i)) == F.get("words", first + i), 1).otherwise(0) for i in range(STRETCH)), F.lit(0))
+    # Only the words to compare leave the join, never a whole text.
     hits = reduce(DataFrame.unionByName, [
         texts.join(F.broadcast(seeds.filter(F.pmod("seed", F.lit(blocks)) == k)), "seed")
-        .select("doc", "item", first.alias("word"), (equal / F.size("stretch")).alias("agreement")) for k in range(blocks)])
-    return (hits.filter(F.col("agreement") >= AGREEMENT).groupBy("doc", "item")
-            .agg(F.min("word").alias("word"), F.max("agreement").alias("agreement"))
+        .select("doc", "item", "part", first.alias("first"), F.slice("numbers", F.greatest(first, F.lit(0)) + 1, F.size("part")).alias("seen"))
+        for k in range(blocks)])
+    # A part may begin before the text does.
+    equal = F.transform("part", lambda w, i: F.when(F.get("seen", i + F.least("first", F.lit(0))) == w, 1).otherwise(0))
+    length = F.least(F.size("part"), F.lit(STRETCH))
+    shares = F.transform(F.sequence(F.lit(0), F.size("part") - length), lambda i: _total(F.slice("equal", i + 1, length)) / length)
+    return (settled(hits, {"equal": equal}).filter(_total(F.col("equal")) / length >= AGREEMENT)
+            .select("doc", "item", "first", F.posexplode(shares).alias("shift", "agreement"))
+            .filter(F.col("agreement") >= AGREEMENT).groupBy("doc", "item")
+            .agg(F.min(F.col("first") + F.col("shift")).alias("word"), F.max("agreement").alias("agreement"))
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_id), "word", "agreement"))
 
 

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -29,6 +30,28 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark, monkeypatc
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(range(36, len(texts)))
 
 
+def test_some_window_survives_any_changes_that_still_agree():
+    for words in range(decontamination.SHORTEST, decontamination.STRETCH + 1):
+        windows = [{at + i for i in decontamination.SHAPE} for at in range(words - decontamination.SHAPE[-1])]
+        assert all(any(w.isdisjoint(changed) for w in windows) for changed in combinations(range(words), words // 5))
+
+
+def test_short_passages_are_found_wherever_words_are_changed(spark):
+    passages, texts, leaks = {11: 2, 15: 3, 20: 4, 33: 6}, [], set()
+    # Invented words, none of which occurs twice in a passage.
+    benchmark = spark.createDataFrame([(n, " ".join(f"p{n}w{i}" for i in range(n))) for n in passages], "item_id long, text string")
+    for n, most in passages.items():
+        places = [range(k, n, 5) for k in range(5)] + [random.Random(s).sample(range(n), most) for s in range(20)]
+        for changed in [*places, range(0, n, 3)]:
+            for before in ("", "one ", "one more "):
+                equal = [i not in changed for i in range(n)]
+                if any(sum(equal[i:i + 20]) >= 0.8 * min(n, 20) for i in range(max(1, n - 19))):
+                    leaks.add((len(texts), n))
+                texts.append(before + " ".join(f"p{n}w{i}" if e else "changed" for i, e in enumerate(equal)) + " end")
+    got = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == leaks and 200 < len(leaks) < len(texts)
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "text " * 20)], "item_id long, text string")
     assert decontamination.find_leaks(documents(spark, []), benchmark).count() == 0
