@@ -17,8 +17,8 @@ from flowyard.llm.common import settled, staged
 
 #: Places of a window that are hashed. In any 11 to 20 words with up to a fifth of them changed, some window is intact at these places.
 SHAPE = (0, 1, 2, 4)
-#: The fewest words of a passage that is searched.
-SHORTEST = 11
+#: The same for the passages of ten words, which are too short for it. Shorter ones must occur whole.
+TEN, SHAPE_OF_TEN = 10, (0, 1, 2)
 #: Words of a passage compared at once, and the share of them that must agree.
 STRETCH, AGREEMENT = 20, 0.8
 #: Benchmark hashes sent to every executor at once; more of them are searched in blocks.
@@ -30,14 +30,20 @@ def comparable_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(df: DataFrame) -> DataFrame:
-    """A row for every window of ``words``: ``at``, its first word, ``seed``, its hash, and ``numbers``, the hashes of all words.
+def _seeds(df: DataFrame, kinds: list[int]) -> DataFrame:
+    """Rows for every window of ``words``: ``at``, its first word, ``seed``, its hash, and ``numbers``, the hashes of all words.
 
-    Words are hashed once, so a seed combines four numbers instead of four strings.
+    ``kinds`` are lengths of passages in words, with one number for all above ten.
+    Windows for fewer than ten words are that many words in a row.
+
+    Words are hashed once, so a seed combines numbers instead of strings.
     """
     df = df.withColumn("numbers", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
-    starts = F.when(F.size("numbers") > SHAPE[-1], F.sequence(F.lit(0), F.size("numbers") - 1 - SHAPE[-1]))
-    return df.withColumn("at", F.explode(starts)).withColumn("seed", F.xxhash64(*[F.get("numbers", F.col("at") + i) for i in SHAPE]))
+    starts = F.when(F.size("numbers") > 0, F.sequence(F.lit(0), F.size("numbers") - 1))
+    shapes = {n: SHAPE if n > TEN else SHAPE_OF_TEN if n == TEN else range(n) for n in kinds}
+    hashes = F.array(*[F.when(F.col("at") + shape[-1] < F.size("numbers"),
+                              F.xxhash64(F.lit(n), *[F.get("numbers", F.col("at") + i) for i in shape])) for n, shape in shapes.items()])
+    return df.withColumn("at", F.explode(starts)).withColumn("seed", F.explode(hashes)).filter("seed is not null")
 
 
 def _total(flags: Column) -> Column:
@@ -52,17 +58,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     would begin in the document, in words; below zero if its start is cut off)
     and ``agreement``, the best share of equal words. A stretch is 20 words of
     the passage, or all of a shorter one, and every stretch that agrees is
-    found. Passages of up to ten words are not searched. Null and empty texts match nothing, repeated
+    found. Passages of fewer than ten words are found where they occur whole. Null and empty texts match nothing, repeated
     rows give one pair, and extra columns are ignored.
     """
     items = benchmark.select(F.col(item_id).alias("item"), comparable_words(F.col(item_text)).alias("words"))
     # The part of the passage that holds all stretches around the window.
     begin = F.greatest(F.lit(0), F.col("at") + SHAPE[-1] + 1 - STRETCH)
-    seeds = staged(_seeds(items.filter(F.size("words") >= SHORTEST)).select(
+    kind = F.least(F.size("words"), F.lit(TEN + 1))
+    kinds = sorted(r.kind for r in items.select(kind.alias("kind")).distinct().collect() if r.kind) or [TEN + 1]
+    windows = reduce(DataFrame.unionByName, [_seeds(items.filter(kind == n), [n]) for n in kinds])
+    seeds = staged(windows.select(
         "seed", "item", (F.col("at") - begin).alias("lead"), F.slice("numbers", begin + 1, 2 * STRETCH - SHAPE[-1] - 1).alias("part"))
         .distinct(), "benchmark-seeds")
     blocks = max(1, -(-seeds.count() // BROADCAST_ROWS))
-    texts = _seeds(docs.select(F.col(id_col).alias("doc"), comparable_words(F.col(text_col)).alias("words")))
+    texts = _seeds(docs.select(F.col(id_col).alias("doc"), comparable_words(F.col(text_col)).alias("words")), kinds)
     first = F.col("at") - F.col("lead")
     # Only the words to compare leave the join, never a whole text.
     hits = reduce(DataFrame.unionByName, [

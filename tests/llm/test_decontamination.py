@@ -31,13 +31,14 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark, monkeypatc
 
 
 def test_some_window_survives_any_changes_that_still_agree():
-    for words in range(decontamination.SHORTEST, decontamination.STRETCH + 1):
-        windows = [{at + i for i in decontamination.SHAPE} for at in range(words - decontamination.SHAPE[-1])]
+    for words in range(10, decontamination.STRETCH + 1):
+        shape = decontamination.SHAPE if words > 10 else decontamination.SHAPE_OF_TEN
+        windows = [{at + i for i in shape} for at in range(words - shape[-1])]
         assert all(any(w.isdisjoint(changed) for w in windows) for changed in combinations(range(words), words // 5))
 
 
 def test_short_passages_are_found_wherever_words_are_changed(spark):
-    passages, texts, leaks = {11: 2, 15: 3, 20: 4, 33: 6}, [], set()
+    passages, texts, leaks = {10: 2, 11: 2, 15: 3, 20: 4, 33: 6}, [], set()
     # Invented words, none of which occurs twice in a passage.
     benchmark = spark.createDataFrame([(n, " ".join(f"p{n}w{i}" for i in range(n))) for n in passages], "item_id long, text string")
     for n, most in passages.items():
@@ -52,6 +53,15 @@ def test_short_passages_are_found_wherever_words_are_changed(spark):
     assert {(r.doc_id, r.item_id) for r in got} == leaks and 200 < len(leaks) < len(texts)
 
 
+def test_short_passages_are_found_whole(spark):
+    passages = ["Why?", "what is it", "who wrote the first letter to them", "one two three four five six seven eight nine"]
+    texts = ["so WHY, then", "say what is it", "what it is", "They ask: who wrote the first letter to them", "who wrote the last letter to them",
+             "one two three four five six seven eight nine ten", "one two three four five six seven eight ten", ""]
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.word, r.agreement) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {(0, 0, 1, 1.0), (1, 1, 1, 1.0), (3, 2, 2, 1.0), (5, 3, 0, 1.0)}
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "text " * 20)], "item_id long, text string")
     assert decontamination.find_leaks(documents(spark, []), benchmark).count() == 0
