@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowyard.llm import decontamination, quality_rules, queries, simhash
-from flowyard.llm.common import staged
+from flowyard.llm.common import keyed, staged
 from flowyard.session import read_table
 
 
@@ -28,9 +28,12 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near duplicates, with the smallest id; rows without an id come last."""
+    rows = keyed(docs, "distinct-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(order.alias("place"), "text"), "place", shingle=3, radius=3)
+    first = groups.filter("place._row = component_id._row").select("place._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ def staged(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def keyed(df: DataFrame, job: str) -> DataFrame:
+    """Add ``_row``, a unique number for each row, and write the table so that the numbers stay."""
+    return staged(df.withColumn("_row", F.monotonically_increasing_id()), job)
+
+
 def settled(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add or replace columns that are costly to compute.
 

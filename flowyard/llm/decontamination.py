@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowyard.llm.common import settled, staged
+from flowyard.llm.common import keyed, settled, staged
 
 #: Places of a window that are hashed. In any 11 to 20 words with up to a fifth of them changed, some window is intact at these places.
 SHAPE = (0, 1, 2, 4)
@@ -89,7 +89,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_id), "word", "agreement"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that contain no passage of the benchmark, unchanged."""
-    leaks = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leak")).distinct()
-    return docs.join(leaks, docs[id_col].eqNullSafe(leaks["_leak"]), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that contain no passage of the benchmark, unchanged; ids may be null or repeat."""
+    rows = keyed(docs, "leak-rows")
+    leaks = find_leaks(rows, benchmark, "_row", text_col).select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
