@@ -3,12 +3,14 @@
 Templates are cut into three-word grams, and winnowing keeps the smallest hash
 of every two neighbours as a fingerprint. Any four words that a text shares with
 a template thus meet in the inverted index. Each hit names a template and a
-place, where a banded alignment then counts the words that agree in order.
+place, where a banded alignment then counts the words that agree in order. Where
+several templates meet, the one with the most agreeing words gives the name.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import repeat
 
 import numpy as np
@@ -16,38 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Names and texts of common license notices.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
-                   "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                     "the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                "License as published by the Free Software Foundation, either version 3 of the License"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files"),
-)
+from flowyard.llm.license_templates import TEMPLATES
+
 GRAM, NEIGHBOURS, BAND = 3, 2, 4
 WORD = re.compile(r"[^\W_]+")
 
 
+def band(template: list[int]) -> int:
+    """How far words may move: a fifth of a long template may be missing."""
+    return max(BAND, len(template) // 5)
+
+
 def align(text: list[int], at: int, template: list[int]) -> tuple[int, int, int]:
-    """Align a template with the text around word ``at``, shifted by up to ``BAND`` words.
+    """Align a template with the text around word ``at``, shifted by up to ``band(template)`` words.
 
     Returns the number of template words that agree in order, and the first and
     last text word that does.
     """
-    best = [(0, 0, 0)] * (2 * BAND + 2)  # matches, minus the first word, last word
+    shift = band(template)
+    best = [(0, 0, 0)] * (2 * shift + 2)  # matches, minus the first word, last word
     for j, word in enumerate(template):
         row = [(0, 0, 0)]
-        for b in range(2 * BAND + 1):
-            i = at + j + b - BAND
+        for b in range(2 * shift + 1):
+            i = at + j + b - shift
             cell = max(best[b + 1], row[-1])
             if 0 <= i < len(text) and text[i] == word:
                 n, first, _ = best[b]
@@ -67,6 +60,7 @@ class Templates:
         texts = [WORD.findall(text.lower()) for _, text in templates]
         self.numbers = {w: i + 1 for i, w in enumerate(sorted({w for t in texts for w in t}))}
         self.texts = [[self.numbers[w] for w in t] for t in texts]
+        self.bags = [Counter(t) for t in self.texts]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for k, t in enumerate(self.texts):
             grams = self.grams(np.array(t)).tolist()
@@ -83,6 +77,11 @@ class Templates:
         a, b, c = words[:-2].astype(np.int64), words[1:-1], words[2:]
         return np.where((a > 0) & (b > 0) & (c > 0), (a << 40) | (b << 20) | c, 0)
 
+    def may_match(self, k: int, text: list[int], at: int, least: float) -> bool:
+        """Whether enough words of template ``k`` stand around word ``at``, in any order."""
+        n, shift = len(self.texts[k]), band(self.texts[k])
+        return (self.bags[k] & Counter(text[max(0, at - shift): max(0, at + n + shift)])).total() >= least * n
+
     def matches(self, text: str, least: float) -> list[tuple[int, float, int, int]]:
         """Template, coverage and character span of every notice in a text."""
         lower = text.lower()
@@ -95,21 +94,27 @@ class Templates:
         found, done, ids = [], [-1] * len(self.texts), numbers.tolist()
         for i in hits.tolist():
             for k, j in self.places[int(grams[i])]:
-                if i > done[k]:
+                if i > done[k] and self.may_match(k, ids, i - j, least):
                     n, first, last = align(ids, i - j, self.texts[k])
                     if n >= least * len(self.texts[k]):
-                        found.append((k, n / len(self.texts[k]), first, last))
+                        found.append((n, n / len(self.texts[k]), k, first, last))
                         done[k] = last
+        best = []
+        for _, c, k, a, b in sorted(found, key=lambda x: (-x[0], -x[1], x[2])):
+            if all(b < first or a > last for _, _, first, last in best):
+                best.append((k, c, a, b))
         # Lower-casing can change a text's length, so places are counted in the text itself.
         spans = [m.span() for m in WORD.finditer(text)] if found else []
         if len(spans) != len(words):
             spans = [m.span() for m in WORD.finditer(lower)] if found else []
-        return [(k, c, spans[a][0], spans[b][1]) for k, c, a, b in found]
+        return [(k, c, spans[a][0], spans[b][1]) for k, c, a, b in sorted(best, key=lambda x: x[2])]
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates=TEMPLATES, least: float = 0.8) -> DataFrame:
     """License notices in ``docs``: a row for each place at which a template is covered to ``least`` or more.
 
+    Of templates that overlap in the text, the one with the most words there is reported.
+
     Returns ``id_col``, ``license``, ``template`` (its number), ``coverage``, and
     ``start`` and ``end``, the span in characters. Case and punctuation don't
     count. Templates of fewer than three words are never found. Null and empty

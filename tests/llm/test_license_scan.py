@@ -16,6 +16,17 @@ def test_every_notice_is_found_where_it_stands(spark, change):
         assert texts[r.doc_id][r.start:r.end] == notices[r.doc_id].rstrip(".")
 
 
+def test_near_relatives_and_whole_texts_get_their_own_name(spark):
+    whole = {name: max((t for n, t in TEMPLATES if n == name), key=len) for name in ("Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC")}
+    lines = {"GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
+             "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
+             "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3", "CC-BY-3.0": "Licensed under CC BY 3.0"}
+    names, texts = zip(*(whole | lines).items())
+    rows = scan_licenses(documents(spark, [f"Notice: {t}" for t in texts])).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == list(enumerate(names))
+    assert all(r.end - r.start > 0.9 * len(texts[r.doc_id]) for r in rows if r.license in whole)
+
+
 def test_clean_and_odd_texts_have_none_and_repeats_count(spark):
     line = TEMPLATES[0][1]
     texts = ODD_TEXTS + invented_texts(30) + [f"{line}. " * 5, "the license of the version under the terms", "İ " + line]
