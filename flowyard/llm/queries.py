@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowyard.llm import (decontamination, language_model, license_scan, packing, quality_model, quality_rules, sharding, simhash, token_store,
-                          url_rules)
+from flowyard.llm import (decontamination, language_model, license_scan, packing, quality_model, quality_rules, secret_scan, sharding, simhash,
+                          token_store, url_rules)
 from flowyard.llm.common import id_bucket
 from flowyard.session import read_table, run_folder
 
@@ -91,3 +91,24 @@ def modelled_documents(spark: SparkSession, base: str) -> DataFrame:
     """Log probabilities of all documents under language models learned from nine tenths of them."""
     docs, held_out = read_table(spark, base, "documents"), id_bucket(F.col("doc_id"), 10) == 0
     return language_model.score_texts(docs, learns=~held_out).withColumn("held_out", id_bucket(F.col("doc_id"), 10) == 0)
+
+
+def credential_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in all documents, with the weak parts that belong to a credential."""
+    return secret_spans(read_table(spark, base, "documents"))
+
+
+def secret_spans(docs: DataFrame) -> DataFrame:
+    """Numbers of secrets of each certain kind per row, a digest of their places, and the places of all parts found."""
+    certain = ("assign", "access", "hex")
+    found = secret_scan.find_secrets(docs)
+
+    def listed(parts):
+        return F.array_join(F.transform(parts, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("parts", lambda p: p["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in certain]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*certain)), 256).alias("base_sha256"),
+                        listed(F.col("parts")).alias("spans"))
