@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowyard.llm import (decontamination, language_model, license_scan, packing, quality_model, quality_rules, secret_scan, sharding, simhash,
+from flowyard.llm import (decontamination, language_model, license_scan, merkle, packing, quality_model, quality_rules, secret_scan, sharding, simhash,
                           token_store, url_rules)
 from flowyard.llm.common import id_bucket
 from flowyard.session import read_table, run_folder
@@ -112,3 +112,20 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in certain]
     return found.select("doc_id", *counts, F.sha2(listed(of(*certain)), 256).alias("base_sha256"),
                         listed(F.col("parts")).alias("spans"))
+
+
+def manifest_checks(spark: SparkSession, base: str) -> DataFrame:
+    """A Merkle manifest of all documents, and whether it notices that some have lost their line breaks."""
+    return checked_manifest(read_table(spark, base, "documents"))
+
+
+def checked_manifest(docs: DataFrame, block_levels: int = 6) -> DataFrame:
+    """Each row's proof in the manifest of ``docs``, checked against the row without its line breaks for half of the ids."""
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    leaf = merkle.leaf_digest(*map(F.col, columns))
+    stripped = merkle.leaf_digest(*map(F.col, columns[:-1]), F.replace(F.col("text"), F.lit("\n"), F.lit("")))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(id_bucket(F.col("doc_id"), 2) == 0, stripped).alias("changed"))
+    folded = F.coalesce(F.try_element_at("ancestors", F.lit(-1)), "version")
+    return merkle.dataset_manifest(leaves, "doc_id", "source", "leaf", "changed", block_levels).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
