@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowyard.llm import (decontamination, language_model, license_scan, merkle, packing, quality_model, quality_rules, secret_scan, sharding, simhash,
-                          token_store, url_rules)
+from flowyard.llm import (decontamination, language_model, license_scan, merkle, packing, quality_model, quality_rules, ranked_search,
+                          secret_scan, sharding, simhash, token_store, url_rules)
 from flowyard.llm.common import id_bucket
 from flowyard.session import read_table, run_folder
 
@@ -129,3 +129,8 @@ def checked_manifest(docs: DataFrame, block_levels: int = 6) -> DataFrame:
     return merkle.dataset_manifest(leaves, "doc_id", "source", "leaf", "changed", block_levels).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
         folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that have most in common with each benchmark item."""
+    return ranked_search.best_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), k=20)
