@@ -10,7 +10,7 @@ with skew splitting).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest catalogue we broadcast without further thought (rows).
@@ -37,3 +37,17 @@ def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str | list[str], str]
                                for c in dim.columns])
         out = out.join(renamed, keys, how)
     return out
+
+
+def pairs_within(rows: DataFrame, group: str, item: str, part_rows: int = 1000) -> DataFrame:
+    """All pairs of different items of one group, as ``item_a`` < ``item_b``; ``rows`` must be distinct.
+
+    A group of more than ``part_rows`` items is joined in parts, so that its
+    many pairs are made by many tasks.
+    """
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(group)) / part_rows)
+    sized = rows.select(F.col(group).alias("_group"), F.col(item).alias("_item"), parts.alias("_parts"))
+    left = sized.select("_group", F.pmod(F.xxhash64("_item"), "_parts").alias("_part"), F.col("_item").alias(f"{item}_a"))
+    right = sized.select("_group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part"), F.col("_item").alias(f"{item}_b"))
+    return left.join(right, ["_group", "_part"]).where(F.col(f"{item}_a") < F.col(f"{item}_b")).select(
+        F.col("_group").alias(group), f"{item}_a", f"{item}_b")

@@ -77,16 +77,21 @@ def enrich(decoded: DataFrame) -> DataFrame:
             .withColumn("_f_traffic_source_category", source_category(F.col("_f_traffic_source"))))
 
 
-def clickstream_enrichment(records: DataFrame) -> DataFrame:
-    """One row per record that decodes to an object with browser and source present or absent."""
+def timed_clicks(records: DataFrame) -> DataFrame:
+    """The rows of ``clickstream_enrichment`` with the time ``arrived_at`` of each record."""
     e = enrich(decode_records(records))
-    return e.select("record_id", F.col("_f_id").try_cast("bigint").alias("id"),
+    return e.select("arrived_at", "record_id", F.col("_f_id").try_cast("bigint").alias("id"),
                     F.col("_f_user_id").try_cast("bigint").alias("user_id"),
                     *[F.col("_f_" + c).alias(c) for c in ["session_id", "ip_address", "city", "state", "browser",
                                                           "is_mobile", "traffic_source", "traffic_source_category",
                                                           "uri", "event_type"]])
 
 
+def clickstream_enrichment(records: DataFrame) -> DataFrame:
+    """One row per record that decodes to an object with browser and source present or absent."""
+    return timed_clicks(records).drop("arrived_at")
+
+
 def _quoted(c: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(F.coalesce(c, F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
 

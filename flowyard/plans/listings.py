@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowyard.operators.history import in_force
 from flowyard.operators.merge import (assign_surrogate_keys, consistent_latest, consistent_rows,
                                       latest_per_key, merge_audited, merge_columns, upsert)
 from flowyard.sources.files import read_csv, write_csv
@@ -447,3 +448,25 @@ SELECT id, effective_at, price FROM (
   FROM (SELECT DISTINCT id, last_modified_timestamp AS effective_at, price FROM apartments WHERE price IS NOT NULL))
 WHERE price IS DISTINCT FROM before
 """
+
+
+def viewing_price_in_force(viewings: DataFrame, apartments: DataFrame) -> DataFrame:
+    """Every viewing with the price that its listing showed at that moment and the time of that version.
+
+    A version without a price gives a null price; an earlier one never stands in.
+    """
+    views = viewings.select("apartment_id", "user_id", "viewed_at")
+    versions = apartments.select(F.col("id").alias("apartment_id"), F.col("last_modified_timestamp").alias("priced_at"), "price")
+    seen = in_force(views, versions, ["apartment_id"], "viewed_at", "priced_at", "_seen")
+    return seen.select(*views.columns, "_seen.priced_at", "_seen.price")
+
+
+def viewing_price_in_force_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return viewing_price_in_force(*_t(spark, base, "viewings", "apartments"))
+
+
+VIEWING_PRICE_IN_FORCE_SQL = """
+SELECT v.apartment_id, v.user_id, v.viewed_at, a.last_modified_timestamp AS priced_at, a.price
+FROM viewings v ASOF LEFT JOIN (SELECT DISTINCT id, last_modified_timestamp, price FROM apartments) a
+ON v.apartment_id = a.id AND v.viewed_at >= a.last_modified_timestamp
+"""

@@ -77,3 +77,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table ``{base}/{name}.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of the run area and read it back, so that several consumers compute it once."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
