@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowyard.operators.ranking import global_rank
+from flowyard.session import stage
 
 
 class DuplicateKeyError(ValueError):
@@ -75,8 +76,8 @@ def consistent_rows(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFram
 
 
 def require_unique(source: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop exact repeats and fail if differing rows share a key."""
-    distinct = source.distinct()
+    """Drop exact repeats and fail if differing rows share a key; the source is computed once and staged."""
+    distinct = stage(source.distinct(), "merge-source")
     clashes = distinct.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if clashes:
         raise DuplicateKeyError(f"merge source has differing rows for one key of {keys}")
@@ -90,8 +91,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], check_unique:
     are collapsed). Without it this is a staged delete-then-insert and
     repeated source keys all survive.
     """
-    src = require_unique(source, keys) if check_unique else source
-    src = src.select(*target.columns)
+    source = source.select(*target.columns)
+    # The source is used twice below, so it is staged instead of being computed again.
+    src = require_unique(source, keys) if check_unique else stage(source, "merge-source")
     return target.join(src.select(*keys), keys, "left_anti").unionByName(src)
 
 

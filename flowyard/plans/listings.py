@@ -125,12 +125,6 @@ def land_snapshot(source: DataFrame, path: str) -> DataFrame:
     return read_csv(source.sparkSession, path, source.schema)
 
 
-def _mark_text(col: str, dtype: T.DataType) -> F.Column:
-    if isinstance(dtype, T.TimestampType):
-        return F.date_format(F.max(col), "yyyy-MM-dd HH:mm:ss")
-    return F.max(col).cast("string")
-
-
 def extract_incremental(sources: dict[str, tuple[DataFrame, str]], bookmarks: VersionedTable,
                         landing: str) -> DataFrame:
     """Land each source's rows after its bookmark as CSV, then advance the bookmarks.
@@ -152,8 +146,8 @@ def extract_incremental(sources: dict[str, tuple[DataFrame, str]], bookmarks: Ve
             cond = cond & (F.col(col) > F.lit(old).cast(dtype))
         path = f"{landing.rstrip('/')}/{name}/run={run}"
         write_csv(df.where(cond), path)
-        stats = read_csv(spark, path, df.schema).agg(F.count(F.lit(1)).alias("n"),
-                                                     _mark_text(col, dtype).alias("m")).collect()[0]
+        # As text, a time keeps just the digits that its fraction of a second has.
+        stats = read_csv(spark, path, df.schema).agg(F.count(F.lit(1)).alias("n"), F.max(col).cast("string").alias("m")).collect()[0]
         value = stats["m"] if stats["n"] else old
         report.append((name, col, stats["n"], value))
         new_marks.append((name, col, value))
@@ -172,7 +166,7 @@ def load_raw_layer(apartments: DataFrame, attributes: DataFrame, viewings: DataF
     rows are quarantined. Viewings: keyed merge on apartment, user and time.
     """
     spark = apartments.sparkSession
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = now or dt.datetime.now(dt.timezone.utc)
     root = root.rstrip("/")
     apt_table = VersionedTable(spark, f"{root}/raw_apartments", RAW_APARTMENTS_SCHEMA)
     attr_table = VersionedTable(spark, f"{root}/raw_apartment_attributes", attributes.schema)

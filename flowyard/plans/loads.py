@@ -18,28 +18,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowyard.functions.times import parse_utc_text
-from flowyard.operators.merge import DuplicateKeyError, merge_columns, replace_by_key, require_unique, upsert
+from flowyard.operators.merge import DuplicateKeyError, merge_columns, replace_by_key
 from flowyard.operators.validation import required_column_report
 from flowyard.plans import music, profiling, shop
 from flowyard.session import pin_utc, run_folder
 from flowyard.sources.files import read_csv, write_csv
 from flowyard.sources.landing import LandedTable, land_files
-from flowyard.sources.tables import VersionedTable
+from flowyard.sources.tables import PartitionedTable, VersionedTable
 
 
 def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6]
 
 
+#: The text from which the growing tables take the day they are stored by.
+DAY_TEXTS = {"plays": "listen_time", "shop_orders": "created_at"}
+
+
 def _land(spark: SparkSession, landing: str, root: str, names: list[str]) -> dict[str, LandedTable]:
-    return {n: land_files(spark, landing, f"{n}.parquet", f"{root}/_consumed/{n}", f"{root}/staging/{n}")
+    days = {n: F.substring(c, 1, 10).try_cast("date") for n, c in DAY_TEXTS.items()}
+    return {n: land_files(spark, landing, f"{n}.parquet", f"{root}/_consumed/{n}", f"{root}/staging/{n}", days.get(n))
             for n in names}
 
 
 def _plays_of_new_days(plays: LandedTable) -> DataFrame:
     """All plays of the days that have new ones, so that late plays add to a day instead of replacing it."""
-    days = music.counted_plays(plays.new()).select(F.col("listen_date").alias("_day")).distinct()
-    return plays.all().join(days, F.substring("listen_time", 1, 10).try_cast("date") == F.col("_day"), "left_semi")
+    return plays.all(plays.new_days())
 
 
 # --- music: daily genre and hourly KPIs -------------------------------------------
@@ -48,6 +52,11 @@ GENRE_KEYS = ["listen_date", "track_genre"]
 HOURLY_KEYS = ["listen_date", "listen_hour"]
 
 
+def hourly_kpi_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The warehouse table of hourly KPIs that the music load keeps under ``root``."""
+    return VersionedTable(spark, f"{root.rstrip('/')}/warehouse/hourly_kpis", _HOURLY_SCHEMA)
+
+
 def music_daily_kpi_load(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Gate new plays and the songs and listeners known so far, then replace KPI rows by key; returns the genre table."""
     root = root.rstrip("/")
@@ -56,7 +65,7 @@ def music_daily_kpi_load(spark: SparkSession, landing: str, root: str) -> DataFr
     report = required_column_report(spark, gated, profiling.MUSIC_REQUIRED)
     report.write.mode("overwrite").parquet(f"{root}/gate_reports/run={_stamp()}")
     genre_table = VersionedTable(spark, f"{root}/warehouse/genre_daily_kpis", _GENRE_SCHEMA)
-    hourly_table = VersionedTable(spark, f"{root}/warehouse/hourly_kpis", _HOURLY_SCHEMA)
+    hourly_table = hourly_kpi_table(spark, root)
     if not report.select("ready").first()["ready"]:
         return genre_table.read()
     plays, songs = _plays_of_new_days(landed["plays"]), landed["songs"].latest("track_id")
@@ -95,15 +104,15 @@ def chart_report_rows(report: DataFrame) -> DataFrame:
 
     A track listed under several genres appears once per genre in the chart;
     the serving table holds one row per date and track, the smallest genre
-    (then track name) of its report rows.
+    (then track name, nulls last) of its report rows.
     """
     typed = report.select(F.col("listen_date").try_cast("date").alias("listen_date"), "track_id",
                           F.col("daily_rank").try_cast("int").alias("daily_rank"), "track_genre", "track_name",
                           F.col("play_count").try_cast("bigint").alias("play_count"))
     typed = typed.where(F.col("play_count").isNotNull() & F.col("daily_rank").isNotNull()
                         & F.col("listen_date").isNotNull() & F.col("track_id").isNotNull())
-    best = typed.groupBy(*CHART_KEYS).agg(F.min(F.struct("track_genre", "track_name", "daily_rank", "play_count"))
-                                          .alias("_r"))
+    order = [x for c in ("track_genre", "track_name") for x in (F.col(c).isNull(), F.col(c))]
+    best = typed.groupBy(*CHART_KEYS).agg(F.min_by(F.struct(*CHART_UPDATES), F.struct(*order, "daily_rank", "play_count")).alias("_r"))
     return best.select(*CHART_KEYS, *[F.col("_r." + c).alias(c) for c in CHART_UPDATES])
 
 
@@ -130,17 +139,46 @@ CATEGORY_KEYS = ["category", "order_date"]
 _MONEY = "decimal(38,10)"
 
 
+def _integers_missing(rows: DataFrame, contract: dict[str, str]) -> F.Column:
+    missing = F.lit(False)
+    for column, kind in contract.items():
+        if kind == "BIGINT" and column in rows.columns:
+            missing = missing | F.col(column).isNull()
+    return missing
+
+
+def _complete(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of a shop table that have all their required integers."""
+    return rows.where(~_integers_missing(rows, profiling.SHOP_CONTRACTS[name]))
+
+
+def _orders_of_changed_days(landed: dict[str, LandedTable]) -> DataFrame:
+    """All orders of the days that gain orders or items.
+
+    Items can land after their orders, so their days are found among all orders.
+    """
+    changed = landed["shop_orders"].new().select("order_id").union(landed["order_items"].new().select("order_id")).distinct()
+    day = F.substring("created_at", 1, 10).try_cast("date")
+    days = landed["shop_orders"].all().join(changed, "order_id", "left_semi").select(day.alias("day")).where("day is not null").distinct()
+    return _complete(landed["shop_orders"].all([r["day"] for r in days.collect()]), "shop_orders")
+
+
 def shop_daily_kpi_load(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Validate landed shop files; if all are valid, upsert category and order KPIs.
+    """Validate landed shop files; if all are valid, upsert the category and order KPIs of the days they change.
 
-    Rows of an invalid dataset are rejected; the valid ones wait for its next landing.
-    Money and rates are stored as decimals; the returned category table shows
-    them as doubles.
+    Rows without a required integer are quarantined first and never count. If
+    a dataset then breaks its contract, its new rows are rejected, and those of
+    the others wait for its next landing. A changed day is computed anew from
+    everything landed for it, so late orders and items add to it. Money and rates
+    are stored as decimals; the returned category table shows them as doubles.
     """
-    root = root.rstrip("/")
+    root, run = root.rstrip("/"), _stamp()
     landed = _land(spark, landing, root, list(profiling.SHOP_CONTRACTS))
-    data = {name: table.new() for name, table in landed.items()}
-    report, n_valid = profiling.validate_and_promote(data, profiling.SHOP_CONTRACTS, f"{root}/validated/run={_stamp()}")
+    new = {name: table.new() for name, table in landed.items()}
+    for name, rows in new.items():
+        rows.where(_integers_missing(rows, profiling.SHOP_CONTRACTS[name])).write.parquet(f"{root}/quarantine/{name}/run={run}")
+    report, n_valid = profiling.validate_and_promote({name: _complete(rows, name) for name, rows in new.items()},
+                                                     profiling.SHOP_CONTRACTS, f"{root}/validated/run={run}")
     cat_schema = T.StructType([T.StructField("order_date", T.DateType()), T.StructField("category", T.StringType()),
                                T.StructField("daily_revenue", T.DecimalType(38, 10)),
                                T.StructField("avg_order_value", T.DecimalType(38, 10)),
@@ -148,8 +186,8 @@ def shop_daily_kpi_load(spark: SparkSession, landing: str, root: str) -> DataFra
     categories = VersionedTable(spark, f"{root}/serving/category_daily_kpis", cat_schema)
     for row in report.where("not valid").collect():
         landed[row["dataset"]].reject()
-    if n_valid == len(profiling.SHOP_CONTRACTS) and not data["shop_orders"].isEmpty():
-        o, i, p = data["shop_orders"], data["order_items"], landed["products"].latest("id")
+    if n_valid == len(profiling.SHOP_CONTRACTS) and any(landed[n].pending for n in ("shop_orders", "order_items")):
+        o, i, p = _orders_of_changed_days(landed), _complete(landed["order_items"].all(), "order_items"), landed["products"].latest("id")
         cat = shop.category_daily_kpis(o, i, p)
         cat = cat.select("order_date", "category", *[F.col(c).cast(_MONEY).alias(c) for c in
                                                      ["daily_revenue", "avg_order_value", "avg_return_rate"]])
@@ -158,8 +196,8 @@ def shop_daily_kpi_load(spark: SparkSession, landing: str, root: str) -> DataFra
                              "total_items_sold", F.col("return_rate").cast(_MONEY).alias("return_rate"),
                              "unique_customers")
         orders_table = VersionedTable(spark, f"{root}/serving/order_daily_kpis", daily.schema)
-        categories.commit(upsert(categories.read(), cat, CATEGORY_KEYS))
-        orders_table.commit(upsert(orders_table.read(), daily, ["order_date"]))
+        categories.merge(cat, CATEGORY_KEYS)
+        orders_table.merge(daily, ["order_date"])
         for table in landed.values():
             table.mark_loaded()
     return categories.read().select("order_date", "category",
@@ -175,20 +213,21 @@ _ORDERS_SCHEMA = T.StructType([
     T.StructField("num_of_item", T.LongType()), T.StructField("order_date", T.DateType())])
 
 
-def lakehouse_upsert(table: VersionedTable, batch: DataFrame, keys: list[str], rejects: str) -> bool:
+def lakehouse_upsert(table: VersionedTable | PartitionedTable, batch: DataFrame, keys: list[str], rejects: str) -> bool:
     """Merge one load into ``table`` (exact repeats collapse); a load with clashing keys is rejected."""
     try:
-        clean = require_unique(batch, keys)
+        table.merge(batch, keys)
     except DuplicateKeyError:
         batch.write.mode("overwrite").parquet(f"{rejects}/run={_stamp()}")
         return False
-    table.commit(upsert(table.read(), clean, keys, check_unique=False))
     return True
 
 
 def orders_lakehouse_upsert(spark: SparkSession, landing: str, root: str, cutoff: str = "2024-04-01") -> DataFrame:
     """Upsert landed orders in two loads (before and from ``cutoff``) into a date-partitioned table.
 
+    A load rewrites only the dates it changes.
+
     Rows whose time does not parse or whose order id is NULL are quarantined.
     Products are upserted on id into a flat table. Returns the orders table.
     """
@@ -200,7 +239,7 @@ def orders_lakehouse_upsert(spark: SparkSession, landing: str, root: str, cutoff
     parsed.where(bad).drop("_ts").write.mode("overwrite").parquet(f"{root}/quarantine/run={_stamp()}")
     good = parsed.where(~bad).select("order_id", "user_id", "status", F.col("_ts").alias("created_at"),
                                      "num_of_item", F.to_date("_ts").alias("order_date"))
-    orders = VersionedTable(spark, f"{root}/lakehouse/orders", _ORDERS_SCHEMA, partition_by=["order_date"])
+    orders = PartitionedTable(spark, f"{root}/lakehouse/orders", _ORDERS_SCHEMA, "order_date")
     cut = F.lit(cutoff).cast("date")
     for load in (good.where(F.col("order_date") < cut), good.where(F.col("order_date") >= cut)):
         if not load.isEmpty():
@@ -245,6 +284,12 @@ SELECT listen_date, track_id, arg_min(daily_rank, (track_genre, track_name, dail
 FROM chart GROUP BY listen_date, track_id
 """
 
+SHOP_DAILY_KPI_LOAD_SQL = (
+    "WITH " + ", ".join(f"{name} AS (SELECT * FROM main.{name} WHERE "
+                        + " AND ".join(f"{c} IS NOT NULL" for c, kind in contract.items() if kind == "BIGINT") + ")"
+                        for name, contract in profiling.SHOP_CONTRACTS.items())
+    + " SELECT * FROM (" + shop.CATEGORY_DAILY_KPIS_SQL + ")")
+
 ORDERS_LAKEHOUSE_UPSERT_SQL = """
 WITH p AS (
   SELECT DISTINCT order_id, user_id, status,

@@ -17,7 +17,7 @@ from flowyard.functions.times import parse_seconds
 from flowyard.functions.values import bucketize
 from flowyard.operators.joins import bounded_broadcast
 from flowyard.operators.profile import normalize_text
-from flowyard.session import pin_utc, read_table
+from flowyard.session import pin_utc, read_table, stage
 
 # Listener age bins, right-closed: (low, high] -> label, youngest first.
 AGE_BINS = [(0, 25, "18-25"), (25, 35, "26-35"), (35, 45, "36-45"),
@@ -86,45 +86,38 @@ def hourly_kpis(plays: DataFrame, songs: DataFrame, listeners: DataFrame) -> Dat
     ``ks`` (song rows of the track) and ``kl`` (listener rows of the user).
     The age-group count joins listeners once more, so it is weighted by the
     listener rows of each bin as well.
+
+    Plays are read and joined once. All figures come from two summaries, one
+    per hour and listener and one per hour and track.
     """
-    cp = (counted_plays(plays).where(F.col("user_id").isNotNull())
-          .select("listen_date", "listen_hour", "user_id", "track_id", "listen_time"))
-    tracks = songs.groupBy("track_id").agg(F.count(F.lit(1)).alias("ks"))
-    users = listeners.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("kl"))
-    base = cp.join(bounded_broadcast(tracks), "track_id").join(users, "user_id")
     keys = ["listen_date", "listen_hour"]
-
-    totals = base.groupBy(*keys).agg(
-        F.count_distinct("user_id").alias("unique_listeners"),
-        F.count_distinct("track_id").alias("distinct_tracks"),
-        F.sum(F.col("ks") * F.col("kl")).alias("rows"))
-    sessions = (base.groupBy(*keys, "user_id")
-                .agg(F.count_distinct("listen_time").alias("s"))
-                .groupBy(*keys).agg(F.avg("s").alias("avg_sessions_per_user")))
+    counted = counted_plays(plays).where(F.col("user_id").isNotNull()).select(*keys, "user_id", "track_id", "listen_time")
+    tracks = songs.groupBy("track_id").agg(F.count(F.lit(1)).alias("ks"))
+    users = listeners.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("kl"))
+    known = stage(counted.join(bounded_broadcast(tracks), "track_id").join(users, "user_id"), "hourly-plays")
+
+    per_user = known.groupBy(*keys, "user_id").agg(F.count_distinct("listen_time").alias("sessions"), F.sum(F.col("ks") * F.col("kl")).alias("rows"))
+    per_track = known.groupBy(*keys, "track_id").agg(F.sum("kl").alias("rows"))
+    totals = per_user.groupBy(*keys).agg(F.count(F.lit(1)).alias("unique_listeners"), F.avg("sessions").alias("avg_sessions_per_user"),
+                                         F.sum("rows").alias("rows"))
+    diversity = per_track.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_tracks"))
     artist_rows = (songs.where(F.col("artists").isNotNull())
                    .groupBy("track_id", "artists").agg(F.count(F.lit(1)).alias("ka")))
-    artists = (base.join(bounded_broadcast(artist_rows), "track_id")
-               .groupBy(*keys, "artists").agg(F.sum(F.col("ka") * F.col("kl")).alias("r"))
-               .groupBy(*keys).agg(
-                   F.min_by(F.struct(F.col("artists"), F.col("r")),
-                            F.struct(-F.col("r"), F.col("artists"))).alias("top")))
+    artists = (per_track.join(bounded_broadcast(artist_rows), "track_id")
+               .groupBy(*keys, "artists").agg(F.sum(F.col("ka") * F.col("rows")).alias("r"))
+               .groupBy(*keys).agg(F.min_by(F.struct("artists", "r"), F.struct(-F.col("r"), F.col("artists"))).alias("top")))
     bins = (listeners.where(F.col("user_id").isNotNull())
             .withColumn("age_group", age_group("user_age"))
             .where(F.col("age_group").isNotNull())
             .groupBy("user_id", "age_group").agg(F.count(F.lit(1)).alias("kb")))
-    ages = (base.join(bins, "user_id")
-            .groupBy(*keys, "age_group")
-            .agg(F.sum(F.col("ks") * F.col("kl") * F.col("kb")).alias("r"))
+    ages = (per_user.join(bins, "user_id")
+            .groupBy(*keys, "age_group").agg(F.sum(F.col("rows") * F.col("kb")).alias("r"))
             .groupBy(*keys).agg(F.min_by("age_group", F.struct(-F.col("r"), _age_order(F.col("age_group"))))
                                 .alias("most_engaged_age_group")))
     youngest = AGE_BINS[0][2]
-    return (totals.join(sessions, keys).join(artists, keys, "left").join(ages, keys, "left")
-            .select(F.col("listen_date"), F.col("listen_hour").cast("int"),
-                    "unique_listeners",
-                    F.col("top.r").alias("listen_counts"),
-                    F.col("top.artists").alias("top_artist"),
-                    "avg_sessions_per_user",
+    return (totals.join(diversity, keys).join(artists, keys, "left").join(ages, keys, "left")
+            .select("listen_date", "listen_hour", "unique_listeners",
+                    F.col("top.r").alias("listen_counts"), F.col("top.artists").alias("top_artist"), "avg_sessions_per_user",
                     (F.col("distinct_tracks") / F.col("rows")).alias("diversity_index"),
                     F.coalesce("most_engaged_age_group", F.lit(youngest)).alias("most_engaged_age_group")))
 

@@ -16,12 +16,14 @@ summaries can be merged in any order and a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowyard.functions.times import parse_seconds
-from flowyard.session import pin_utc, read_table
+from flowyard.session import pin_utc, read_table, run_folder
 
 TRIP_FIELDS = ["trip_id", "pickup_location_id", "dropoff_location_id", "vendor_id", "pickup_datetime",
                "estimated_dropoff_datetime", "estimated_fare_amount", "dropoff_datetime", "rate_code",
@@ -125,8 +127,17 @@ def trip_state_batch_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return trip_state(trip_summaries(read_table(spark, base, "trip_events")))
 
 
+def write_fare_report(fares: DataFrame, reports: str, now: dt.datetime | None = None) -> DataFrame:
+    """Write ``fares`` as a JSON report, one row per day, in a folder named after the time of the run; returns it read back."""
+    stamp = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S")
+    path = f"{reports.rstrip('/')}/run={stamp}"
+    # A day is a row, so the report is one small file.
+    fares.coalesce(1).write.json(path)
+    return fares.sparkSession.read.schema(fares.schema).json(path)
+
+
 def daily_fares_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    return daily_fares(trip_state_batch_from_tables(spark, base))
+    return write_fare_report(daily_fares(trip_state_batch_from_tables(spark, base)), run_folder(spark, "daily-fares"))
 
 
 def trip_event_counts_from_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,11 @@
+import datetime as dt
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from flowyard.plans import listings, music, trips
+from flowyard.sources.tables import VersionedTable
 from tests.compare import assert_matches_sql
 
 
@@ -18,3 +23,30 @@ def test_durations_of_made_up_trips(spark):
     got = trips.daily_durations(spark.createDataFrame(rows, "pickup_datetime string, dropoff_datetime string")).collect()
     assert [(str(r.pickup_date), r.finished_trips, r.max_duration, r.min_duration, r.avg_duration) for r in got] == [
         ("2024-03-01", 2, 1.5, -0.5, 0.5)]
+
+
+def test_fare_report_is_written_once_per_run(spark, scratch):
+    state = spark.createDataFrame([("2024-03-01 10:00:00", 5.5), ("2024-03-01 11:00:00", None), ("2024-03-02 10:00:00", 3.0)],
+                                  "pickup_datetime string, fare double").withColumn("fare_amount", F.col("fare").cast("decimal(10,2)"))
+    for day in (1, 2):
+        report = trips.write_fare_report(trips.daily_fares(state), f"{scratch}/fares", dt.datetime(2024, 5, day))
+    assert sorted(os.listdir(f"{scratch}/fares")) == ["run=20240501T000000", "run=20240502T000000"]
+    lines = [x for name in os.listdir(f"{scratch}/fares/run=20240501T000000") if name.endswith(".json")
+             for x in open(f"{scratch}/fares/run=20240501T000000/{name}").read().splitlines()]
+    assert len(lines) == 2 and '"pickup_date":"2024-03-01","total_fare":5.50,"count_trips":2' in "".join(lines)
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, trips.daily_fares(state).collect()))
+
+
+def test_extracts_resume_within_a_second(spark, scratch):
+    times = [dt.datetime(2024, 4, 2, 10, 0, 0, us) for us in (0, 250_000, 250_001)]
+    marks = VersionedTable(spark, f"{scratch}/marks", listings.BOOKMARK_SCHEMA)
+
+    def extract(rows):
+        source = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "id int, at timestamp")
+        return listings.extract_incremental({"views": (source, "at")}, marks, f"{scratch}/landing").first()
+
+    assert extract(times[:1])["last_extracted_value"] == "2024-04-02 10:00:00"
+    first, second, third = extract(times[:2]), extract(times), extract(times)
+    assert (first.rows_extracted, first.last_extracted_value) == (1, "2024-04-02 10:00:00.25")
+    assert (second.rows_extracted, second.last_extracted_value) == (1, "2024-04-02 10:00:00.250001")
+    assert (third.rows_extracted, third.last_extracted_value) == (0, "2024-04-02 10:00:00.250001")

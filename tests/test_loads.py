@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowyard.plans import loads as LD
-from flowyard.plans import music, shop
-from flowyard.sources.tables import VersionedTable
+from flowyard.plans import music, profiling, shop
+from flowyard.sources.tables import PartitionedTable, VersionedTable
 from tests.compare import assert_matches_sql
 
 
@@ -51,8 +51,8 @@ def _add(df, landing, name):
     df.coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
 
 
-def _rows(df):
-    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+def _rows(df, digits=9):
+    return sorted((tuple(round(v, digits) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
 
 
 def test_music_daily_load_over_several_landings(spark, sf001, scratch, monkeypatch):
@@ -88,31 +88,46 @@ def test_chart_report_skips_bad_integers(spark):
             ("2024-03-01", "t1", "1", "jazz", "A", "10")]
     df = spark.createDataFrame(rows, "listen_date string, track_id string, daily_rank string, track_genre string, "
                                      "track_name string, play_count string")
-    got = [tuple(r) for r in LD.chart_report_rows(df).collect()]
+    unnamed = spark.createDataFrame([("2024-03-01", "t1", "1", "jazz", None, "10")], df.schema)
+    got = [tuple(r) for r in LD.chart_report_rows(df.union(unnamed)).collect()]
     assert got == [(dt.date(2024, 3, 1), "t1", 1, "jazz", "A", 10)]
 
 
-def test_shop_load_gate_blocks_invalid_then_loads_valid(spark, sf001, scratch):
+SHOP = ["shop_orders", "order_items", "products"]
+
+
+def _complete_shop(spark, base):
+    """The shop tables without rows that lack a required integer."""
+    tables = [spark.read.parquet(f"{base}/{n}.parquet") for n in SHOP]
+    return [t.dropna(subset=[c for c, k in profiling.SHOP_CONTRACTS[n].items() if k == "BIGINT"]) for n, t in zip(SHOP, tables)]
+
+
+def test_shop_load_quarantines_incomplete_rows_and_loads_the_rest(spark, sf001, scratch):
+    landing, root = _landing(spark, sf001, scratch, SHOP), os.path.join(scratch, "job")
+    loaded = LD.shop_daily_kpi_load(spark, landing, root)
+    complete = _complete_shop(spark, sf001)
+    assert loaded.count() > 0 and _rows(loaded, 6) == _rows(shop.category_daily_kpis(*complete), 6)
     orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
-    has_null = orders.where(F.col("num_of_item").isNull()).count() > 0
-    landing = _landing(spark, sf001, scratch, ["shop_orders", "order_items", "products"])
-    blocked = LD.shop_daily_kpi_load(spark, landing, os.path.join(scratch, "a"))
-    assert (blocked.count() == 0) == has_null
-    fixed = os.path.join(scratch, "fixed")
-    # Test input: orders with missing item counts removed, so every dataset passes validation.
-    landing2 = _landing(spark, sf001, fixed, ["shop_orders", "order_items", "products"],
-                        {"shop_orders": lambda d: d.where(F.col("num_of_item").isNotNull())})
-    root = os.path.join(scratch, "b")
-    loaded = LD.shop_daily_kpi_load(spark, landing2, root)
-    want = shop.category_daily_kpis(spark.read.parquet(f"{landing2}/shop_orders.parquet"),
-                                    spark.read.parquet(f"{landing2}/order_items.parquet"),
-                                    spark.read.parquet(f"{landing2}/products.parquet"))
-    j = want.alias("w").join(loaded.alias("g"), ["order_date", "category"], "full")
-    assert j.where(F.col("w.daily_revenue").isNull() | F.col("g.daily_revenue").isNull()).count() == 0
-    assert j.where(F.abs(F.col("w.daily_revenue") - F.col("g.daily_revenue")) > 1e-6).count() == 0
-    assert j.where(F.abs(F.col("w.avg_return_rate") - F.col("g.avg_return_rate")) > 1e-9).count() == 0
-    again = LD.shop_daily_kpi_load(spark, landing2, root)
-    assert again.count() == loaded.count()
+    assert spark.read.parquet(f"{root}/quarantine/shop_orders").count() == orders.count() - complete[0].count() > 0
+    assert _rows(LD.shop_daily_kpi_load(spark, landing, root)) == _rows(loaded)
+    assert len(VersionedTable(spark, f"{root}/serving/category_daily_kpis", loaded.schema).versions()) == 1
+
+
+def test_shop_load_is_blocked_by_a_missing_column(spark, sf001, scratch):
+    landing = _landing(spark, sf001, scratch, SHOP, {"order_items": lambda d: d.drop("sale_price")})
+    assert LD.shop_daily_kpi_load(spark, landing, os.path.join(scratch, "job")).count() == 0
+
+
+def test_late_orders_and_items_count_on_their_days(spark, sf001, scratch):
+    orders, items, products = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in SHOP)
+    landing, root = os.path.join(scratch, "in"), os.path.join(scratch, "job")
+    early, even = F.col("order_id") % 3 != 0, F.col("id") % 2 == 0
+    _add(products, landing, "products")
+    for o, i in ((orders.where(early), items.where(even)), (orders.limit(0), items.where(~even)), (orders.where(~early), items.limit(0))):
+        _add(o, landing, "shop_orders")
+        _add(i, landing, "order_items")
+        loaded = LD.shop_daily_kpi_load(spark, landing, root)
+    assert _rows(loaded, 6) == _rows(shop.category_daily_kpis(*_complete_shop(spark, sf001)), 6)
 
 
 def test_orders_lakehouse_matches_sql_and_rerun(spark, sf001, scratch):
@@ -120,15 +135,18 @@ def test_orders_lakehouse_matches_sql_and_rerun(spark, sf001, scratch):
     root = os.path.join(scratch, "job")
     got = LD.orders_lakehouse_upsert(spark, landing, root)
     assert_matches_sql(got, sf001, LD.ORDERS_LAKEHOUSE_UPSERT_SQL)
-    assert os.path.isdir(os.path.join(root, "lakehouse/orders/v=2"))
-    assert any(d.startswith("order_date=") for d in os.listdir(os.path.join(root, "lakehouse/orders/v=2")))
+    table = PartitionedTable(spark, f"{root}/lakehouse/orders", LD._ORDERS_SCHEMA, "order_date")
+    assert table.index.versions() == [1, 2]
+    # Days of the first load keep its files in the second, which changes none of them.
+    loads = {name: folder.split("/")[-2] for name, folder in table.folders().items()}
+    assert len(set(loads.values())) == 2 and len({v for k, v in loads.items() if k < "order_date=2024-04"}) == 1
     assert LD.orders_lakehouse_upsert(spark, landing, root).count() == got.count()
-    assert not os.path.exists(os.path.join(root, "lakehouse/orders/v=3"))
+    assert table.index.versions() == [1, 2]
 
 
 def test_lakehouse_moves_redated_order_and_rejects_clashes(spark, scratch):
     from flowyard.plans.loads import _ORDERS_SCHEMA, lakehouse_upsert
-    t = VersionedTable(spark, os.path.join(scratch, "orders"), _ORDERS_SCHEMA, partition_by=["order_date"])
+    t = PartitionedTable(spark, os.path.join(scratch, "orders"), _ORDERS_SCHEMA, "order_date")
     ts = dt.datetime(2024, 3, 1, 10)
     first = spark.createDataFrame([(1, 7, "Shipped", ts, 2, ts.date()), (2, 8, "Complete", ts, 1, ts.date())],
                                   _ORDERS_SCHEMA)
@@ -138,6 +156,11 @@ def test_lakehouse_moves_redated_order_and_rejects_clashes(spark, scratch):
     assert lakehouse_upsert(t, moved, ["order_id"], os.path.join(scratch, "rej"))
     rows = {r.order_id: r for r in t.read().collect()}
     assert rows[1].order_date == later.date() and rows[1].status == "Returned" and len(rows) == 2
+    assert [r.order_id for r in t.read([ts.date()]).collect()] == [2] and t.read([dt.date(2020, 1, 1)]).count() == 0
+    undated = spark.createDataFrame([(5, 1, "A", None, 1, None), (1, 7, "Lost", None, 2, None)], _ORDERS_SCHEMA)
+    t.merge(undated, ["order_id"])
+    assert {r.order_id: r.order_date for r in t.read().collect()} == {1: None, 2: ts.date(), 5: None}
+    assert t.read([later.date()]).count() == 0 and t.read([None]).count() == 2
     clash = spark.createDataFrame([(3, 1, "A", ts, 1, ts.date()), (3, 1, "B", ts, 1, ts.date())], _ORDERS_SCHEMA)
     assert not lakehouse_upsert(t, clash, ["order_id"], os.path.join(scratch, "rej"))
     assert 3 not in {r.order_id for r in t.read().collect()}

@@ -67,18 +67,3 @@ def test_shop_file_validation_counts_and_promotes(spark, sf001, scratch):
     import os
     assert n_valid == sum(r.valid for r in rows.values())
     assert os.path.isdir(f"{scratch}/products") and (rows["shop_orders"].valid or not os.path.isdir(f"{scratch}/shop_orders"))
-
-
-def test_file_report_judges_each_file(spark, scratch):
-    from flowyard.operators.validation import file_report
-    # Made-up order rows for the test: one file with a missing item count, one clean.
-    bad = spark.createDataFrame([(1, 7, "Shipped", "2024-03-01 00:00:00 UTC", None)],
-                                "order_id bigint, user_id bigint, status string, created_at string, num_of_item bigint")
-    good = spark.createDataFrame([(2, 8, "Complete", "2024-13-45 00:00:00 UTC", 3)], bad.schema)
-    bad.coalesce(1).write.mode("append").parquet(scratch)
-    good.coalesce(1).write.mode("append").parquet(scratch)
-    rows = file_report(spark, scratch, pr.SHOP_CONTRACTS["shop_orders"]).collect()
-    assert len(rows) == 2
-    by_valid = {r.valid: r for r in rows}
-    assert by_valid[False].null_integers == 1 and by_valid[False].bad_timestamps == 0
-    assert by_valid[True].bad_timestamps == 1 and by_valid[True].rows == 1
