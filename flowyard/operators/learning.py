@@ -109,6 +109,37 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     return classes.unionByName(averages)
 
 
+def class_rates(confusion: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per model and class: the four counts, specificity and negative predictive value.
+
+    ``labels`` has one column with the classes; those that no scored row has are
+    reported as well. A rate without rows is 0.
+    """
+    models = F.array(*[F.lit(r["model"]) for r in confusion.select("model").distinct().collect()]).cast("array<string>")
+    classes = labels.toDF("class_label").distinct().select(F.explode(models).alias("model"), F.col("class_label").cast("int").alias("class_label"))
+
+    def part(label: str, actual: Column, predicted: Column, hit: Column) -> Column:
+        return F.struct(F.col(label).cast("int").alias("class_label"), actual.alias("actual_rows"), predicted.alias("predicted_rows"),
+                        hit.alias("true_positives"))
+
+    n, none = F.col("rows"), F.lit(0).cast("long")
+    hit = F.when(F.col("actual") == F.col("predicted"), n).otherwise(none)
+    sums = ["actual_rows", "predicted_rows", "true_positives"]
+    per_class = (confusion.select("model", F.inline(F.array(part("actual", n, none, hit), part("predicted", none, n, none))))
+                 .groupBy("model", "class_label").agg(*[F.sum(x).alias(x) for x in sums]))
+    counts = classes.join(per_class, ["model", "class_label"], "left").fillna(0, sums).join(
+        confusion.groupBy("model").agg(F.sum("rows").alias("scored")), "model")
+    hits = F.col("true_positives")
+    counts = counts.select("model", "class_label", "true_positives", (F.col("actual_rows") - hits).alias("false_negatives"),
+                           (F.col("predicted_rows") - hits).alias("false_positives"),
+                           (F.col("scored") - F.col("actual_rows") - F.col("predicted_rows") + hits).alias("true_negatives"))
+
+    def rate(other: str) -> Column:
+        return F.coalesce(F.try_divide(F.col("true_negatives"), F.col("true_negatives") + F.col(other)), F.lit(0.0)).cast("double")
+
+    return counts.withColumns({"specificity": rate("false_positives"), "negative_predictive_value": rate("false_negatives")})
+
+
 def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFrame:
     """Mean absolute error, mean squared error, its root, and row count."""
     e = F.col(prediction) - F.col(label)

@@ -148,6 +148,6 @@ def assign_surrogate_keys(existing_max: Column | int, new_rows: DataFrame, order
     the same on every run over the same input.
     """
     keyed = new_rows.withColumn("_order", F.struct(*[F.col(c) for c in order_cols]))
-    ranked = global_rank(keyed, "_order", "_r", descending=False)
+    ranked = global_rank(keyed, "_order", "_r", descending=False, rank_type="bigint")
     base = existing_max if isinstance(existing_max, Column) else F.lit(existing_max)
     return ranked.withColumn(key_col, (base + F.col("_r")).cast("bigint")).drop("_order", "_r")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowyard.session import pin_utc, read_table
+from flowyard.session import pin_utc, read_table, stage
 
 CLICK_FIELDS = ["id", "user_id", "session_id", "ip_address", "city", "state", "browser", "traffic_source",
                 "uri", "event_type"]
@@ -112,6 +112,34 @@ def clickstream_transform(records: DataFrame) -> DataFrame:
                     F.when(ok, line64).otherwise(F.col("data")).alias("data"))
 
 
+def purchase_funnel(records: DataFrame) -> DataFrame:
+    """Visitors who view a product, then fill the cart, then buy, by the day and source of their first product click.
+
+    Each step is the visitor's first fitting click after the step before it, so
+    three small minima per visitor replace a walk through all their clicks.
+    """
+    order = F.struct("arrived_at", "record_id")
+    clicks = stage(timed_clicks(records).where(F.col("user_id").isNotNull()).select(
+        "user_id", "event_type", order.alias("at"), "traffic_source_category").distinct(), "funnel-clicks")
+    entered = clicks.where(F.col("event_type") == "product").groupBy("user_id").agg(F.min(F.struct("at", "traffic_source_category")).alias("entry"))
+
+    def first_after(step: str, event: str, since: DataFrame, before: str) -> DataFrame:
+        later = clicks.where(F.col("event_type") == event).select("user_id", "at").join(since, "user_id").where(F.col("at") > F.col(before))
+        return later.groupBy("user_id").agg(F.min("at").alias(step))
+
+    filled = first_after("filled", "cart", entered.select("user_id", F.col("entry.at").alias("entered")), "entered")
+    bought = first_after("bought", "purchase", filled, "filled")
+    visitors = entered.join(filled, "user_id", "left").join(bought, "user_id", "left")
+    return (visitors.groupBy(F.to_date("entry.at.arrived_at").alias("view_date"), F.col("entry.traffic_source_category").alias("traffic_source_category"))
+            .agg(F.count(F.lit(1)).alias("viewers"), F.count("filled").alias("carts"), F.count("bought").alias("purchases"))
+            .withColumns({"cart_rate": F.col("carts") / F.col("viewers"), "purchase_rate": F.col("purchases") / F.col("viewers")}))
+
+
+def purchase_funnel_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    pin_utc(spark)
+    return purchase_funnel(read_table(spark, base, "click_records"))
+
+
 def purchase_history(order_items: DataFrame) -> DataFrame:
     """Spend per user: exact sum of non-null item prices."""
     return (order_items.where(F.col("user_id").isNotNull()).groupBy("user_id")

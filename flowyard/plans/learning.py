@@ -19,7 +19,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowyard.operators.learning import (classification_report, confusion_counts, dimension_stats, label_codes,
+from flowyard.operators.learning import (class_rates, classification_report, confusion_counts, dimension_stats, label_codes,
                                          minmax, one_hot, regression_metrics, seeded_split, standardize,
                                          usable_vectors)
 from flowyard.plans.listings import consistent_attributes, current_listings
@@ -167,6 +167,11 @@ def classifier_comparison(embeddings: DataFrame) -> DataFrame:
     return classification_report(cut_lineage(classifier_confusion(embeddings)))
 
 
+def classifier_specificity(embeddings: DataFrame) -> DataFrame:
+    """Specificity and negative predictive value of the three models per class."""
+    return class_rates(cut_lineage(classifier_confusion(embeddings)), embedding_rows(embeddings).select("label"))
+
+
 # --- listings -------------------------------------------------------------------------
 
 def listing_feature_rows(apartments: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -289,6 +294,10 @@ def classifier_confusion_from_tables(spark: SparkSession, base: str) -> DataFram
     return classifier_confusion(*_t(spark, base, "embeddings"))
 
 
+def classifier_specificity_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return classifier_specificity(*_t(spark, base, "embeddings"))
+
+
 def classifier_comparison_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return classifier_comparison(*_t(spark, base, "embeddings"))
 

@@ -23,7 +23,7 @@ from flowyard.operators.merge import (assign_surrogate_keys, consistent_latest,
                                       latest_per_key, merge_audited, merge_columns, upsert)
 from flowyard.sources.files import read_csv, write_csv
 from flowyard.sources.tables import VersionedTable
-from flowyard.session import pin_utc, read_table, run_folder
+from flowyard.session import pin_utc, read_table, run_folder, stage
 
 DIMENSION_COLUMNS = ["category", "body", "amenities", "bedrooms", "bathrooms", "square_feet", "address",
                      "cityname", "state", "latitude", "longitude", "has_photo", "pets_allowed",
@@ -464,3 +464,45 @@ SELECT v.apartment_id, v.user_id, v.viewed_at, a.last_modified_timestamp AS pric
 FROM viewings v ASOF LEFT JOIN (SELECT DISTINCT id, last_modified_timestamp, price FROM apartments) a
 ON v.apartment_id = a.id AND v.viewed_at >= a.last_modified_timestamp
 """
+
+
+ALERT_KEYS = ["user_id", "apartment_id", "effective_at"]
+ALERT_SCHEMA = T.StructType([T.StructField("user_id", T.IntegerType()), T.StructField("apartment_id", T.LongType()),
+                             T.StructField("effective_at", T.TimestampType()), T.StructField("old_price", T.DecimalType(10, 2)),
+                             T.StructField("new_price", T.DecimalType(10, 2))])
+
+
+def price_drops(apartments: DataFrame) -> DataFrame:
+    """The changes in ``listing_price_history`` that made a listing cheaper, with the price before and after."""
+    before = F.lag("price").over(Window.partitionBy("id").orderBy("effective_at"))
+    history = listing_price_history(apartments).withColumn("old_price", before)
+    return history.where(F.col("price") < F.col("old_price")).select(
+        F.col("id").alias("apartment_id"), "effective_at", "old_price", F.col("price").alias("new_price"))
+
+
+def price_drop_alerts(apartments: DataFrame, viewings: DataFrame, alerts: VersionedTable) -> DataFrame:
+    """Add an alert for every price drop and visitor who had wishlisted the listing before it; returns all alerts.
+
+    A visitor's wishes shrink to the first one per listing. Alerts already in
+    the table are left alone, so nobody is told twice.
+    """
+    wishes = (viewings.where(F.col("is_wishlisted") == "Y").groupBy("apartment_id", "user_id")
+              .agg(F.min("viewed_at").alias("wished_at")))
+    due = price_drops(apartments).join(wishes, "apartment_id").where(F.col("wished_at") < F.col("effective_at"))
+    told = alerts.read()
+    fresh = stage(due.select(*ALERT_SCHEMA.fieldNames()).join(told.select(*ALERT_KEYS), ALERT_KEYS, "left_anti"), "new-alerts")
+    if not fresh.isEmpty():
+        alerts.commit(told.unionByName(fresh))
+    return alerts.read()
+
+
+def price_drop_alerts_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    apartments, viewings = _t(spark, base, "apartments", "viewings")
+    return price_drop_alerts(apartments, viewings, VersionedTable(spark, f"{run_folder(spark, 'price-alerts')}/alerts", ALERT_SCHEMA))
+
+
+PRICE_DROP_ALERTS_SQL = "WITH h AS (" + LISTING_PRICE_HISTORY_SQL + """),
+d AS (SELECT id, effective_at, lag(price) OVER (PARTITION BY id ORDER BY effective_at) AS old_price, price FROM h)
+SELECT DISTINCT v.user_id, v.apartment_id, d.effective_at, d.old_price, d.price AS new_price
+FROM d JOIN viewings v ON v.apartment_id = d.id AND v.viewed_at < d.effective_at AND v.is_wishlisted = 'Y' WHERE d.price < d.old_price
+"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,3 +160,36 @@ def daily_durations(state: DataFrame) -> DataFrame:
 
 def trip_daily_durations_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return daily_durations(trip_state_batch_from_tables(spark, base))
+
+
+def trips_under_way(state: DataFrame) -> DataFrame:
+    """Per clock hour with a new trip: trips begun, the most under way at once, and when that was first reached.
+
+    A trip adds one at its pickup and takes one away at its dropoff. The sums run
+    within each hour, on top of what the earlier hours leave under way, so no
+    task has to walk through the whole history.
+    """
+    began, ended = parse_seconds("pickup_datetime"), parse_seconds("dropoff_datetime")
+    counted = state.select(began.alias("began"), ended.alias("ended")).where(F.col("ended") > F.col("began"))
+
+    def step(at: Column, change: int, started: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(started).alias("started"))
+
+    # Each hour with a new trip also gets its first moment, at which nothing needs to change.
+    steps = counted.select(F.inline(F.array(step(F.col("began"), 1, 1), step(F.col("ended"), -1, 0), step(F.date_trunc("hour", "began"), 0, 0))))
+    moments = (steps.groupBy("at").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+               .withColumn("hour_start", F.date_trunc("hour", "at")))
+    # One row per hour: the only window here without a partition is bounded by the calendar.
+    earlier = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    left_over = moments.groupBy("hour_start").agg(F.sum("change").alias("change")).select(
+        "hour_start", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("hour_start").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    levels = moments.withColumn("within", F.sum("change").over(so_far)).join(left_over, "hour_start")
+    level = F.col("before") + F.col("within")
+    return (levels.groupBy("hour_start").agg(F.sum("started").alias("trips_started"), F.max(level).alias("most_under_way"),
+                                             F.min_by("at", F.struct(-level, F.col("at"))).alias("reached_at"))
+            .where(F.col("trips_started") > 0))
+
+
+def trips_under_way_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return trips_under_way(trip_state_batch_from_tables(spark, base))

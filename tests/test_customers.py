@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowyard.operators.joins import pairs_within
-from flowyard.plans import customers
+from flowyard.plans import clickstream, customers
 from tests.compare import assert_matches_sql
 
 
@@ -65,3 +65,27 @@ def test_churn_model_without_both_outcomes(spark):
                                   "order_id long, user_id long, status string, created_at string, num_of_item long")
     items = spark.createDataFrame([], "id long, order_id long, created_at string, sale_price double")
     assert {(r.churned, r.probability) for r in customers.customer_churn_model(table, items).collect()} == {(1, 1.0)}
+
+
+def test_funnel_follows_each_visitor_in_order(spark):
+    rng, start = random.Random(7), dt.datetime(2024, 3, 1)
+    kinds, sources = ["product", "cart", "purchase", "home", "Product"], {"Google": "Search Engine", "Email": "Email", "x": "Direct"}
+    clicks = [(f"r{i:03}", rng.choice([None, *range(1, 40)]), start + dt.timedelta(hours=rng.randrange(60)), rng.choice(kinds), rng.choice(list(sources))) for i in range(250)]
+
+    def body(user, kind, source):
+        return base64.b64encode(json.dumps({"user_id": user, "event_type": kind, "browser": "b", "traffic_source": source}).encode()).decode()
+
+    table = spark.createDataFrame([(r, t, body(u, k, s)) for r, u, t, k, s in clicks + clicks[:40]], "record_id string, arrived_at timestamp, data string")
+    want = {}
+    for user in {c[1] for c in clicks} - {None}:
+        steps, reached, entry = iter(("product", "cart", "purchase")), 0, None
+        step = next(steps)
+        for r, _, t, kind, source in sorted((c for c in clicks if c[1] == user), key=lambda c: (c[2], c[0])):
+            if kind == step:
+                entry, reached, step = entry or (t.date(), sources[source]), reached + 1, next(steps, None)
+        if entry:
+            counts = want.setdefault(entry, [0, 0, 0])
+            for i in range(reached):
+                counts[i] += 1
+    got = {(r.view_date, r.traffic_source_category): [r.viewers, r.carts, r.purchases] for r in clickstream.purchase_funnel(table).collect()}
+    assert got == want

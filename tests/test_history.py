@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,3 +51,28 @@ def test_extracts_resume_within_a_second(spark, scratch):
     assert (first.rows_extracted, first.last_extracted_value) == (1, "2024-04-02 10:00:00.25")
     assert (second.rows_extracted, second.last_extracted_value) == (1, "2024-04-02 10:00:00.250001")
     assert (third.rows_extracted, third.last_extracted_value) == (0, "2024-04-02 10:00:00.250001")
+
+
+def test_cars_needed_match_a_count_of_every_second(spark):
+    rng, start = random.Random(2), dt.datetime(2024, 3, 1, 8)
+    times = [(a := rng.randrange(0, 9000, 300), a + rng.choice([-60, 0, 300, 1500, 9000])) for _ in range(60)]
+    rows = [tuple(str(start + dt.timedelta(seconds=s)) for s in t) for t in times] + [("2024-03-01 08:00:00", None), ("soon", "2024-03-01 09:00:00")]
+    got = trips.trips_under_way(spark.createDataFrame(rows, "pickup_datetime string, dropoff_datetime string")).collect()
+    level = [sum(a <= s < b for a, b in times) for s in range(0, 4 * 3600)]
+    want = []
+    for h in range(4):
+        hour, begun = level[3600 * h: 3600 * h + 3600], sum(a // 3600 == h and b > a for a, b in times)
+        if begun:
+            want.append((start + dt.timedelta(hours=h), begun, max(hour), start + dt.timedelta(seconds=3600 * h + hour.index(max(hour)))))
+    utc = [(r.hour_start, r.trips_started, r.most_under_way, r.reached_at) for r in got]
+    assert sorted(utc) == want
+
+
+def test_nobody_is_told_twice_about_a_price_drop(spark, sf001, scratch):
+    a, v = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("apartments", "viewings"))
+    alerts = VersionedTable(spark, f"{scratch}/alerts", listings.ALERT_SCHEMA)
+    half = listings.price_drop_alerts(a, v.where("user_id % 2 = 0"), alerts).count()
+    whole = listings.price_drop_alerts(a, v, alerts)
+    assert 0 < half < whole.count() and whole.count() == whole.select(*listings.ALERT_KEYS).distinct().count()
+    assert_matches_sql(whole, sf001, listings.PRICE_DROP_ALERTS_SQL)
+    assert listings.price_drop_alerts(a, v, alerts).count() == whole.count() and alerts.versions() == [1, 2]

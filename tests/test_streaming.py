@@ -10,6 +10,7 @@ from flowyard.plans import clickstream as C
 from flowyard.plans import telemetry as TM
 from flowyard.plans import trips as TR
 from flowyard.streaming import jobs as J
+from tests.compare import assert_matches_sql
 
 
 def _split(spark, df, order, folder, name, parts, landing=None):
@@ -148,3 +149,19 @@ def test_tables_stored_as_folders_and_old_files_are_read(spark, sf001, scratch):
     os.utime(newest, (month_ago, month_ago))
     assert new_rows() == 7
     assert new_rows() == 0
+
+
+def test_trips_are_joined_whichever_event_comes_first(spark, sf001, scratch):
+    events = spark.read.parquet(f"{sf001}/trip_events.parquet")
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    paths = _split(spark, events, ["seq"], scratch, "trips", 3, src)
+    _land(paths, 2)
+    J.run_completed_trips_stream(spark, src, "trips-*.parquet", f"{scratch}/job")
+    _land(paths, 3)
+    got = J.run_completed_trips_stream(spark, src, "trips-*.parquet", f"{scratch}/job")
+    assert_matches_sql(got, sf001, J.COMPLETED_TRIPS_STREAM_SQL)
+    again = J.run_completed_trips_stream(spark, src, "trips-*.parquet", f"{scratch}/job")
+    assert again.count() == got.count()
+    bad = spark.read.parquet(f"{scratch}/job/quarantine")
+    assert bad.count() == events.where(F.get_json_object("body", "$.trip_id").isNull()).count() > 0
