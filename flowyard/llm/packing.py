@@ -5,15 +5,18 @@ capacity. So the corpus is reduced to a count per length, the packing is planned
 on these counts, and every piece then looks up its place. The plan's cost does
 not grow with the corpus.
 
-The plan completes one bin at a time: around the largest length left it lists
-the fillings that no other filling dominates, takes the one with the least
-waste, and repeats it while the lengths last. If that does not reach the lower
-bound, other fillings are tried from the last bins backwards, and branches are
-left as soon as their waste rules out a better plan than the best so far.
+The plan completes one bin at a time. A first plan fills each bin around the
+largest length left with as little waste as possible and repeats it while the
+lengths last. If that does not reach the lower bound, all fillings that no other
+one dominates are tried from the last bins backwards, and branches are left as
+soon as their waste rules out a better plan than the best so far.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +37,7 @@ class _Stock:
         self.longest = np.maximum.accumulate(np.where(self.counts > 0, np.arange(len(self.counts)), 0))
 
     def take(self, lengths: tuple[int, ...], times: int) -> None:
-        np.subtract.at(self.counts, list(lengths), times)
+        np.subtract.at(self.counts, np.array(lengths, np.int64), times)
         self.refresh()
 
 
@@ -51,90 +54,138 @@ def _pair(stock: _Stock, room: int) -> tuple[int, ...]:
     return (int(first[k]), int(second[k])) if second[k] else (int(first[k]),)
 
 
-def _fillings(stock: _Stock, room: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room``, the fullest first.
-
-    One length dominates every filling that holds no more than it, so fillings
-    of more lengths are kept only if they leave less waste.
-    """
-    stock, base = _Stock(stock.counts), []
+def _fullest(stock: _Stock, room: int) -> tuple[int, ...]:
+    """A filling of ``room`` with little waste: copies of the longest length, then the best three lengths."""
+    stock, base = _Stock(stock.counts), ()
     while room > 0 and (top := int(stock.longest[room])) and room > 3 * top:
         n = min(room // top - 2, int(stock.counts[top]))
-        base += [top] * n
+        base += (top,) * n
         room -= n * top
         stock.take((top,), n)
-    single = (int(stock.longest[room]),) if room > 0 and stock.longest[room] else ()
-    found = [single]
-    if single and sum(single) < room:
-        found.append(_pair(stock, room))
-        best = sum(found[-1])
-        for a in np.flatnonzero(stock.counts[:room])[::-1].tolist():
-            if best == room or 3 * a < best:
-                break
-            if a and a < room:
-                rest = _Stock(stock.counts)
-                rest.take((a,), 1)
-                more = (a, *_pair(rest, room - a))
-                if sum(more) > best:
-                    found.append(more)
-                    best = sum(more)
-    fullest, kept = -1, []
-    for f in found:
-        if sum(f) > fullest:
-            fullest = sum(f)
-            kept.append(tuple(base) + f)
-    return kept[::-1]
-
-
-def plan_bins(counts: np.ndarray, capacity: int, effort: int = 2000) -> list[tuple[tuple[int, ...], int]]:
+    if room <= 0 or not stock.longest[room]:
+        return base
+    found = max((int(stock.longest[room]),), _pair(stock, room), key=sum)
+    for a in np.flatnonzero(stock.counts[:room])[::-1].tolist():
+        if sum(found) == room or 3 * a < sum(found):
+            break
+        if a:
+            rest = _Stock(stock.counts)
+            rest.take((a,), 1)
+            found = max(found, (a, *_pair(rest, room - a)), key=sum)
+    return base + found
+
+
+def _first_plan(stock: _Stock) -> list[tuple[tuple[int, ...], int]]:
+    stock, plan = _Stock(stock.counts), []
+    while top := int(stock.longest[-1]):
+        stock.take((top,), 1)
+        lengths = (top, *_fullest(stock, len(stock.counts) - 1 - top))
+        stock.take((top,), -1)
+        plan.append((lengths, _repeats(stock, lengths)))
+        stock.take(*plan[-1])
+    return plan
+
+
+def _repeats(stock: _Stock, lengths: tuple[int, ...]) -> int:
+    """How often a bin can be filled in this way."""
+    kinds, each = np.unique(lengths, return_counts=True)
+    return int((stock.counts[kinds] // each).min())
+
+
+class _Effort:
+    """Steps that a search may still take."""
+
+    def __init__(self, steps: int) -> None:
+        self.left = steps
+
+    def spend(self) -> bool:
+        self.left -= 1
+        return self.left >= 0
+
+
+def _dominated(stock: _Stock, filling: tuple[int, ...], waste: int) -> bool:
+    """Whether a length left over can take the place of some lengths of the filling that it is at least as long as.
+
+    Those would fit wherever that length goes otherwise. Only up to three
+    lengths are looked at; missing a dominated filling costs time, not bins.
+    """
+    for n in range(min(3, len(filling)) + 1):
+        for some in set(combinations(filling, n)):
+            other = int(stock.longest[sum(some) + waste])
+            if other > sum(some) or n > 1 and other == sum(some):
+                return True
+    return False
+
+
+def _undominated(stock: _Stock, room: int, slack: int, effort: _Effort) -> Iterator[tuple[int, ...]]:
+    """Every filling of ``room`` that wastes at most ``slack`` and that no other filling dominates, by depth-first search."""
+    lengths = np.flatnonzero(stock.counts[: room + 1])[::-1]
+    lengths = lengths[lengths > 0].tolist()
+    counts = [int(stock.counts[n]) for n in lengths]
+    # All that the lengths from each place on could fill.
+    below = np.cumsum([0, *(n * c for n, c in zip(lengths[::-1], counts[::-1], strict=True))])[::-1].tolist()
+    waiting = [(0, room, ())]
+    while waiting and effort.spend():
+        i, left, chosen = waiting.pop()
+        if left - below[i] > slack:
+            continue
+        while i < len(lengths) and lengths[i] > left:
+            i += 1
+        if i == len(lengths):
+            rest = _Stock(stock.counts)
+            rest.take(chosen, 1)
+            if left <= slack and not _dominated(rest, chosen, left):
+                yield chosen
+            continue
+        waiting += [(i + 1, left - n * lengths[i], chosen + (lengths[i],) * n) for n in range(min(counts[i], left // lengths[i]) + 1)]
+
+
+def plan_bins(counts: np.ndarray, capacity: int, effort: int = 200_000) -> list[tuple[tuple[int, ...], int]]:
     """Bins as ``(lengths, times)`` that hold ``counts[length]`` items of each length up to ``capacity``.
 
-    ``effort`` bounds the bins that are tried after the first full plan; the
-    plan is complete at any effort, and optimal whenever the search ends earlier.
+    ``effort`` bounds the steps of the search that follows the first full plan.
+    The plan is complete at any effort, and has the fewest bins possible if it
+    reaches the lower bound or the search ends earlier.
     """
     counts = np.asarray(counts, np.int64)
     total = int(counts @ np.arange(len(counts)))
-    least = -(-total // capacity)
-    stock, path, best, best_bins, tried = _Stock(counts), [], None, None, 0
+    least, stock, steps = -(-total // capacity), _Stock(counts), _Effort(effort)
+    best = _first_plan(stock)
+    fewest = sum(times for _, times in best)
+    path: list[tuple[tuple[int, ...], int]] = []
     used = waste = 0
-    # Each step: what was taken, how often, and the fillings not tried yet.
-    options: list[list[tuple[int, ...]]] = []
-    while True:
+
+    def choices() -> Iterator[tuple[tuple[int, ...], int]]:
+        """Ways to fill the next bin: as often as possible, then once, so that every mix of bins can come about."""
         top = int(stock.longest[-1])
-        hopeless = best is not None and waste > (best_bins - 1) * capacity - total
-        if top and not hopeless:
-            stock.counts[top] -= 1
-            stock.refresh()
-            choices = [(top, *f) for f in _fillings(stock, capacity - top)]
-            stock.counts[top] += 1
-            stock.refresh()
-            options.append(choices[::-1])
-        elif not top and (best is None or used < best_bins):
-            best, best_bins = list(path), used
-        if best is not None and (best_bins <= least or tried >= effort):
-            return best
-        while options and not options[-1]:
+        stock.take((top,), 1)
+        found = _undominated(_Stock(stock.counts), capacity - top, (fewest - 1) * capacity - total - waste, steps)
+        stock.take((top,), -1)
+        for filling in found:
+            lengths = (top, *filling)
+            times = _repeats(stock, lengths)
+            yield lengths, times
+            if times > 1:
+                yield lengths, 1
+
+    options = [choices()] if fewest > least else []
+    while options and fewest > least and steps.left > 0:
+        chosen = next(options[-1], None)
+        if chosen is None or waste > (fewest - 1) * capacity - total:
             options.pop()
             if path:
                 lengths, times = path.pop()
                 stock.take(lengths, -times)
-                used -= times
-                waste -= times * (capacity - sum(lengths))
-        if not options:
-            return best
-        if len(path) == len(options):
-            lengths, times = path.pop()
-            stock.take(lengths, -times)
-            used -= times
-            waste -= times * (capacity - sum(lengths))
-        lengths = options[-1].pop()
-        kinds, each = np.unique(lengths, return_counts=True)
-        times = int((stock.counts[kinds] // each).min())
-        path.append((lengths, times))
+                used, waste = used - times, waste - times * (capacity - sum(lengths))
+            continue
+        path.append(chosen)
+        lengths, times = chosen
         stock.take(lengths, times)
-        used += times
-        waste += times * (capacity - sum(lengths))
-        tried += best is not None
+        used, waste = used + times, waste + times * (capacity - sum(lengths))
+        if not stock.longest[-1] and used < fewest:
+            best, fewest = list(path), used
+        options.append(choices() if stock.longest[-1] else iter(()))
+    return best
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0,

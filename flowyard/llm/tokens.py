@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text worked on at once, and distinct pieces remembered by a worker process.
-BLOCK_BYTES, MEMORY = 8 << 20, 500_000
+BLOCK_BYTES, MEMORY = 1 << 20, 500_000
 #: Strings given to the tokenizer in one call.
 BATCH = 4096
 

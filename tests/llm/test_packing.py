@@ -32,13 +32,16 @@ def fewest_bins(items, capacity):
     return best[0]
 
 
-def test_plans_hold_every_item_in_the_fewest_bins():
+@pytest.mark.parametrize("part", [1, 2, 4])
+def test_plans_hold_every_item_in_the_fewest_bins(part):
     rng = random.Random(4)
-    for _ in range(200):
-        capacity = rng.choice([10, 20, 50])
-        items = [rng.randint(1, capacity) for _ in range(rng.randint(0, 10))]
+    known = [(36, [15, 9, 3, 1, 1]), (22, [10, 4, 3, 3, 2])]
+    for k in range(500):
+        capacity = rng.choice([10, 20, 36, 50])
+        items = [rng.randint(1, capacity // part) for _ in range(rng.randint(0, 11))]
+        capacity, items = known[k] if k < len(known) else (capacity, items)
         counts = np.bincount(np.array(items, int), minlength=capacity + 1)
-        plan = packing.plan_bins(counts, capacity)
+        plan = packing.plan_bins(counts, capacity, effort=10**7)
         held = np.zeros(capacity + 1, int)
         for lengths, times in plan:
             assert sum(lengths) <= capacity
