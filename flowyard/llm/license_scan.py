@@ -24,32 +24,43 @@ GRAM, NEIGHBOURS, BAND = 3, 2, 4
 WORD = re.compile(r"[^\W_]+")
 
 
-def band(template: list[int]) -> int:
-    """How far words may move: a fifth of a long template may be missing."""
-    return max(BAND, len(template) // 5)
+def steps(template: np.ndarray) -> int:
+    """Distance of the diagonals that are tried; hits in between are aligned along the nearest one."""
+    return max(1, len(template) // 20)
 
 
-def align(text: list[int], at: int, template: list[int]) -> tuple[int, int, int]:
+def band(template: np.ndarray) -> int:
+    """How far words may move: a fifth of a long template may be missing, wherever the hit lies between two diagonals."""
+    return max(BAND, len(template) // 5) + steps(template) // 2
+
+
+#: An alignment's state in one number: agreeing words, then how early the first and how late the last of them stands.
+WORDS, FIRST = 1 << 44, 1 << 22
+LAST = FIRST - 1
+
+
+def align(text: np.ndarray, at: int, template: np.ndarray) -> tuple[int, int, int]:
     """Align a template with the text around word ``at``, shifted by up to ``band(template)`` words.
 
     Returns the number of template words that agree in order, and the first and
     last text word that does.
     """
     shift = band(template)
-    best = [(0, 0, 0)] * (2 * shift + 2)  # matches, minus the first word, last word
-    for j, word in enumerate(template):
-        row = [(0, 0, 0)]
-        for b in range(2 * shift + 1):
-            i = at + j + b - shift
-            cell = max(best[b + 1], row[-1])
-            if 0 <= i < len(text) and text[i] == word:
-                n, first, _ = best[b]
-                cell = max(cell, (n + 1, first if n else -i, i))
-            row.append(cell)
+    begin, places = at - shift, np.arange(2 * shift + 1)
+    # The words that the band can reach; nothing agrees before or after the text.
+    seen = np.zeros(len(template) + 2 * shift, np.int64)
+    low, high = max(begin, 0), min(begin + len(seen), len(text))
+    seen[low - begin: high - begin] = text[low:high]
+    best = np.zeros(2 * shift + 2, np.int64)
+    for j, word in enumerate(template.tolist()):
+        place = places + j
+        diagonal = best[:-1]
+        grown = (np.where(diagonal == 0, (LAST - place) * FIRST, diagonal & ~LAST) + WORDS) | place
+        row = np.maximum(best[1:], np.where(seen[j: j + len(places)] == word, grown, 0))
         # The next template word meets the text one word later, so its diagonal neighbour has the same shift.
-        best = row[1:] + [(0, 0, 0)]
-    n, first, last = max(best)
-    return n, -first, last
+        best[:-1] = np.maximum.accumulate(row)
+    top = int(best.max())
+    return top // WORDS, begin + LAST - top // FIRST % FIRST, begin + top % FIRST
 
 
 class Templates:
@@ -59,11 +70,11 @@ class Templates:
         self.names = [name for name, _ in templates]
         texts = [WORD.findall(text.lower()) for _, text in templates]
         self.numbers = {w: i + 1 for i, w in enumerate(sorted({w for t in texts for w in t}))}
-        self.texts = [[self.numbers[w] for w in t] for t in texts]
-        self.bags = [Counter(t) for t in self.texts]
+        self.texts = [np.array([self.numbers[w] for w in t], np.int64) for t in texts]
+        self.bags = [Counter(t.tolist()) for t in self.texts]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for k, t in enumerate(self.texts):
-            grams = self.grams(np.array(t)).tolist()
+            grams = self.grams(t).tolist()
             order = [g * 0x9E3779B97F4A7C15 % (1 << 64) for g in grams]
             chosen = {min(range(i, min(i + NEIGHBOURS, len(grams))), key=order.__getitem__) for i in range(max(1, len(grams) - NEIGHBOURS + 1))}
             for i in sorted(chosen) if grams else ():
@@ -91,11 +102,16 @@ class Templates:
         hits = np.flatnonzero(np.isin(grams, self.known)) if len(self.known) and grams.any() else ()
         if not len(hits):
             return []
-        found, done, ids = [], [-1] * len(self.texts), numbers.tolist()
+        found, done, ids, tried = [], [-1] * len(self.texts), numbers.tolist(), set()
         for i in hits.tolist():
             for k, j in self.places[int(grams[i])]:
-                if i > done[k] and self.may_match(k, ids, i - j, least):
-                    n, first, last = align(ids, i - j, self.texts[k])
+                # Hits on one diagonal lead to the same alignment.
+                at = round((i - j) / steps(self.texts[k])) * steps(self.texts[k])
+                if i <= done[k] or (k, at) in tried:
+                    continue
+                tried.add((k, at))
+                if self.may_match(k, ids, at, least):
+                    n, first, last = align(numbers, at, self.texts[k])
                     if n >= least * len(self.texts[k]):
                         found.append((n, n / len(self.texts[k]), k, first, last))
                         done[k] = last

@@ -1,6 +1,10 @@
+import random
+import time
+
+import numpy as np
 import pytest
 
-from flowyard.llm.license_scan import TEMPLATES, scan_licenses
+from flowyard.llm.license_scan import TEMPLATES, Templates, align, band, scan_licenses
 from tests.llm.rows import ODD_TEXTS, documents, invented_texts
 
 
@@ -34,3 +38,32 @@ def test_clean_and_odd_texts_have_none_and_repeats_count(spark):
     assert sorted(r.doc_id for r in rows) == [40] * 5 + [42]
     assert len({r.start for r in rows if r.doc_id == 40}) == 5
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def _plain_alignment(text, at, template):
+    """Agreeing words of the best alignment within the band, counted cell by cell."""
+    shift, best = band(template), {}
+    for j, word in enumerate(template):
+        for i in range(at + j - shift, at + j + shift + 1):
+            hit = best.get((j - 1, i - 1), 0) + 1 if 0 <= i < len(text) and text[i] == word else 0
+            best[j, i] = max(hit, best.get((j - 1, i), 0), best.get((j, i - 1), 0))
+    return max(best.values())
+
+
+def test_alignments_match_a_plain_table():
+    rng = random.Random(6)
+    for _ in range(200):
+        text, template = ([rng.randint(1, 6) for _ in range(rng.randint(1, n))] for n in (40, 25))
+        at = rng.randint(-3, len(text))
+        n, first, last = align(np.array(text), at, np.array(template))
+        assert n == _plain_alignment(text, at, template)
+        if n:
+            assert text[first] in template and text[last] in template and last - first + 1 >= n
+
+
+def test_a_rearranged_license_takes_no_longer():
+    words = max((t for _, t in TEMPLATES), key=len).split()
+    cut, index = len(words) * 3 // 10, Templates(TEMPLATES)
+    start = time.process_time()
+    index.matches(" ".join(words[cut:] + words[:cut]) + " the license of the software " * 2000, 0.8)
+    assert time.process_time() - start < 3
