@@ -1,6 +1,6 @@
 """Clean texts line by line and reject documents that lose too much of their text.
 
-Every line is judged by itself: navigation bars, runs of symbols, shouting,
+Every line is judged by itself: menus, decoration with symbols, shouting,
 page furniture such as cookie notices, and fragments without an end. Failing
 lines go, and a document goes if little is left of it. Two rules judge whole
 texts: too few words, and too many words in passages that repeat. All of it is
@@ -19,6 +19,8 @@ SYMBOLS = "[#*$%&|<>]"
 #: Page furniture, in short lines.
 BOILERPLATE = (r"(?i)\b(accept( all)? cookies|uses? cookies|cookie policy|privacy policy|terms of (use|service)|all rights reserved"
                r"|enable javascript|click here|sign up|log ?in|subscribe to|back to top|skip to content|share (this )?on)\b")
+#: What stands between the entries of a menu.
+SEPARATOR = r"(?:^|[\x20\x09])(?:[|>»›•·]+|::|/)(?=$|[\x20\x09])"
 ENDS = r"[.!?:;…。！？][\"'”’»)\]]*[\x20\x09-\x0D]*$"
 
 
@@ -30,11 +32,14 @@ def line_passes(line: Column) -> Column:
     """Whether a line reads like text. Blank lines pass, as they separate paragraphs."""
     words = F.size(text_words(line))
     marks, capitals = _count(line, SYMBOLS + "+"), _count(line, r"\p{Lu}+")
-    navigation = marks * 4 >= words
+    # A price, a percentage or a company's name has a symbol or two; decoration and markup are full of them.
+    decorated = (marks >= 3) & (marks * 8 >= F.length(line) - words)
+    entries = F.regexp_count(line, F.lit(SEPARATOR)) + 1
+    menu = (entries >= 3) & (words <= 5 * entries)
     shouting = (words >= 3) & (capitals * 2 > F.length(line) - words)
     furniture = (words <= 12) & line.rlike(BOILERPLATE)
     fragment = (words <= 3) & ~line.rlike(ENDS)
-    return (words == 0) | ~(navigation & (marks > 0) | shouting | furniture | fragment)
+    return (words == 0) | ~(decorated | menu | shouting | furniture | fragment)
 
 
 def _repeated_windows(windows: str) -> tuple[Column, Column]:

@@ -1,7 +1,9 @@
 import re
 from collections import Counter
 
-from flowyard.llm.quality_rules import clean_documents
+from pyspark.sql import functions as F
+
+from flowyard.llm.quality_rules import clean_documents, line_passes
 from tests.llm.rows import ODD_TEXTS, documents, invented_texts
 
 
@@ -36,5 +38,13 @@ def test_failing_lines_are_removed(spark):
     assert noisy.clean_text == "A short line of text that is kept." and not noisy.kept and not noisy.base_failed
 
 
+def test_short_sentences_with_a_symbol_are_kept(spark):
+    # Made-up sentences, and menus and decoration.
+    kept = ["Sales rose 4%.", "AT&T shares fell.", "It cost $5.", "The R&D budget is $3 or 4% of sales.", "He or/and she may come along."]
+    lost = ["Home | News | Sport | About", "Start > Shop > Shoes > Boots", "*** new *** hot *** sale ***", "<b>Buy</b> <i>now</i> and save.", "the&&& to%%% of,&&& are&&& here."]
+    for line in spark.createDataFrame([(x,) for x in kept + lost], "line string").select("line", line_passes(F.col("line")).alias("ok")).collect():
+        assert line.ok == (line.line in kept), line.line
+
+
 def test_empty_table(spark):
     assert clean_documents(documents(spark, [])).count() == 0
