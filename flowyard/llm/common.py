@@ -63,3 +63,8 @@ def numbered(rows: DataFrame, group: str, spread: list[str], name: str, part_row
     place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*spread))
     return (dealt.withColumn("_place", place).join(shift, [group, "_part"])
             .withColumn(name, F.col("_shift") + F.col("_place") - 1).drop("_part", "_place", "_shift"))
+
+
+def sampled(key: Column, share: float) -> Column:
+    """Whether a row is in a sample of about ``share`` of all rows, by the whole hash of its key, so that no share is too small."""
+    return F.xxhash64(key) < F.lit(int(max(0.0, min(1.0, share)) * (1 << 64)) - (1 << 63)) if share < 1 else F.lit(True)

@@ -58,8 +58,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     would begin in the document, in words; below zero if its start is cut off)
     and ``agreement``, the best share of equal words. A stretch is 20 words of
     the passage, or all of a shorter one, and every stretch that agrees is
-    found. Passages of fewer than ten words are found where they occur whole. Null and empty texts match nothing, repeated
-    rows give one pair, and extra columns are ignored.
+    found. Passages of fewer than ten words are found where they occur whole.
+    Null and empty texts match nothing, repeated rows give one pair, and extra
+    columns are ignored.
     """
     items = benchmark.select(F.col(item_id).alias("item"), comparable_words(F.col(item_text)).alias("words"))
     # The part of the passage that holds all stretches around the window.
@@ -89,8 +90,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_id), "word", "agreement"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that contain no passage of the benchmark, unchanged; ids may be null or repeat."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text: str = "text", least_words: int = 5) -> DataFrame:
+    """The rows of ``docs`` that contain no passage of the benchmark, unchanged; ids may be null or repeat.
+
+    Passages of fewer than ``least_words`` words, such as "Why?", occur in clean
+    texts as well and remove none.
+    """
     rows = keyed(docs, "leak-rows")
-    leaks = find_leaks(rows, benchmark, "_row", text_col).select("_row").distinct()
+    telling = benchmark.filter(F.size(comparable_words(F.col(item_text))) >= least_words)
+    leaks = find_leaks(rows, telling, "_row", text_col, item_text=item_text).select("_row").distinct()
     return rows.join(leaks, "_row", "left_anti").select(docs.columns)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowyard.llm import markov
-from flowyard.llm.common import staged
+from flowyard.llm.common import sampled, staged
 from flowyard.llm.markov import HiddenMarkov
 
 #: Words with a symbol of their own, words whose counts travel to the executors, and shared symbols for the rest.
@@ -169,8 +169,7 @@ def _first_model(sample: pa.Array, weight: np.ndarray, states: int, rounds: int
 
 def train(sequences: DataFrame, weight: np.ndarray, states: int, rounds: int, sample_rows: int) -> HiddenMarkov:
     """Baum-Welch over all rows of ``sequences`` (``row``, ``symbols``), begun on about ``sample_rows`` of them."""
-    share = int(1_000_000 * min(1.0, sample_rows / max(1, sequences.count())))
-    sample = sequences.filter(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < share).orderBy("row").select("symbols").toArrow()
+    sample = sequences.filter(sampled(F.col("row"), sample_rows / max(1, sequences.count()))).orderBy("row").select("symbols").toArrow()
     model = _first_model(sample.column(0).combine_chunks() if len(sample) else pa.array([], pa.binary()), weight, states)
     names = [f"s{k}" for k in range(states)]
 

@@ -66,3 +66,10 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "text " * 20)], "item_id long, text string")
     assert decontamination.find_leaks(documents(spark, []), benchmark).count() == 0
     assert decontamination.without_leaks(documents(spark, ["text " * 20]), benchmark.limit(0)).count() == 1
+
+
+def test_very_short_items_are_reported_but_remove_no_text(spark):
+    docs = documents(spark, ["Nobody knew why. It rained.", "What is the capital of France? Paris."])
+    benchmark = spark.createDataFrame([(1, "Why?"), (2, "What is the capital of France?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 1), (1, 2)}
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [0]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowyard.llm import language_model, markov
+from flowyard.llm.common import sampled
 from flowyard.llm.language_model import score_texts
 from flowyard.llm.queries import modelled_documents
 from tests.llm.rows import ODD_TEXTS, documents, invented_texts
@@ -69,3 +70,9 @@ def test_hidden_states_beat_the_unigram_model_on_held_out_documents(spark, sf001
 def test_empty_table_and_no_training_texts(spark):
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0
     assert all(r.n_known == 0 and r.score < 0 for r in score_texts(documents(spark, ["a b", None]), F.lit(False)).collect())
+
+
+def test_a_tiny_share_of_very_many_rows_is_still_a_sample(spark):
+    rows = spark.range(20_000_000)
+    assert 3 <= rows.filter(sampled(F.col("id"), 5e-7)).count() <= 25
+    assert rows.filter(sampled(F.col("id"), 1.0)).count() == 20_000_000 and rows.filter(sampled(F.col("id"), 0.0)).count() == 0
