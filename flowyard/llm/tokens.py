@@ -114,6 +114,8 @@ class TextEncoder:
         while at < len(texts):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
             yield self._block(data[offsets[at]: offsets[to]], offsets[at: to + 1] - offsets[at])
+            # Arrow keeps what it no longer needs, which adds up over the workers of an executor.
+            pa.default_memory_pool().release_unused()
             at = to
 
 
