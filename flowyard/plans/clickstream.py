@@ -77,21 +77,19 @@ def enrich(decoded: DataFrame) -> DataFrame:
             .withColumn("_f_traffic_source_category", source_category(F.col("_f_traffic_source"))))
 
 
-def timed_clicks(records: DataFrame) -> DataFrame:
-    """The rows of ``clickstream_enrichment`` with the time ``arrived_at`` of each record."""
+def clickstream_enrichment(records: DataFrame, *more: str) -> DataFrame:
+    """One row per record that decodes to an object with browser and source present or absent.
+
+    ``more`` names columns of ``records`` to keep in front.
+    """
     e = enrich(decode_records(records))
-    return e.select("arrived_at", "record_id", F.col("_f_id").try_cast("bigint").alias("id"),
+    return e.select(*more, "record_id", F.col("_f_id").try_cast("bigint").alias("id"),
                     F.col("_f_user_id").try_cast("bigint").alias("user_id"),
                     *[F.col("_f_" + c).alias(c) for c in ["session_id", "ip_address", "city", "state", "browser",
                                                           "is_mobile", "traffic_source", "traffic_source_category",
                                                           "uri", "event_type"]])
 
 
-def clickstream_enrichment(records: DataFrame) -> DataFrame:
-    """One row per record that decodes to an object with browser and source present or absent."""
-    return timed_clicks(records).drop("arrived_at")
-
-
 def _quoted(c: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(F.coalesce(c, F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
 
@@ -119,7 +117,7 @@ def purchase_funnel(records: DataFrame) -> DataFrame:
     three small minima per visitor replace a walk through all their clicks.
     """
     order = F.struct("arrived_at", "record_id")
-    clicks = stage(timed_clicks(records).where(F.col("user_id").isNotNull()).select(
+    clicks = stage(clickstream_enrichment(records, "arrived_at").where(F.col("user_id").isNotNull()).select(
         "user_id", "event_type", order.alias("at"), "traffic_source_category").distinct(), "funnel-clicks")
     entered = clicks.where(F.col("event_type") == "product").groupBy("user_id").agg(F.min(F.struct("at", "traffic_source_category")).alias("entry"))
 
