@@ -1,14 +1,15 @@
 """Score texts by a hidden Markov language model that learns from the corpus.
 
 Latent states pick up what kinds of words follow each other, such as the
-language of a text. The most frequent words are symbols of their own. All other
-words share a symbol with those that end alike, and within it a word has the
-probability of its own count, so the model covers every word, seen or not, and
-its probabilities sum to one.
-
-Word counts are exact and stay in Spark: the most frequent words travel to the
-executors, and only tokens outside them are joined with the counts of their
-words. Each Baum-Welch round sums expected counts over all training texts.
+language of a text. Every word that occurs often enough in training has
+emission probabilities of its own. Rarer words share a symbol with those that
+end alike, and within it a word has the probability of its own count, so the
+model covers every word, seen or not, and its probabilities sum to one.
+
+The most frequent words travel to the executors. What is learned about all
+others stays in a Spark table that grows with the corpus, and reaches the texts
+by a join on the word. All counts, from the first states to the last round of
+Baum-Welch, are sums over all training texts.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowyard.llm import markov
-from flowyard.llm.common import sampled, staged
+from flowyard.llm.common import staged
 from flowyard.llm.markov import HiddenMarkov
 
-#: Words with a symbol of their own, words whose counts travel to the executors, and shared symbols for the rest.
-SYMBOLS, KNOWN, SHARED = 20_000, 100_000, 1_000
+#: Words that travel to the executors, and shared symbols for the rest.
+KNOWN, SHARED = 50_000, 1_000
+#: Training occurrences from which any other word has emissions of its own.
+OWN = 10
+#: Frequent words whose company in texts sets the first states apart.
+ANCHORS = 200
 #: The end of a text, as a word: no real word is empty.
 END = b""
 #: Training texts are cut into segments of this many tokens; scoring never cuts.
@@ -36,7 +41,7 @@ SEGMENT = 512
 SIZE_CLASS = "floor(16 * log2(n))"
 RARE = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
 #: Distinct words that a task counts before it passes them on, and tokens worked on at once.
-HELD, WORK = 300_000, 500_000
+HELD, WORK = 300_000, 250_000
 
 
 def shared_symbol(word: bytes) -> int:
@@ -76,114 +81,129 @@ def _lowest_known(counts: DataFrame) -> int | None:
     return lowest
 
 
+def _shared(word: str = "word") -> Column:
+    """The number of the symbol that a word shares with those that end alike."""
+    return F.crc32(F.right(F.col(word).cast("string"), F.lit(2)).cast("binary")) % SHARED
+
+
 class Vocabulary:
-    """What the executors need to know about words: symbols, counts and the weight of each shared symbol."""
+    """What the executors need to know about words: the known ones with their counts, and the weight of each symbol."""
 
     def __init__(self, counts: DataFrame) -> None:
         self.n, self.words = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-        lowest = _lowest_known(counts)
-        known = [] if lowest is None else counts.filter(f"{SIZE_CLASS} >= {lowest}").collect()
-        known = sorted(((bytes(r.word), r.n) for r in known), key=lambda x: (-x[1], x[0]))
+        self.lowest = _lowest_known(counts)
+        known = sorted(((bytes(r.word), r.n) for r in counts.filter(self.is_known()).collect()), key=lambda x: (-x[1], x[0]))
         self.place = {word: i for i, (word, _) in enumerate(known)}
         size = np.array([n for _, n in known], np.float64)
-        self.symbol = np.array([i if i < SYMBOLS else SYMBOLS + shared_symbol(w) for i, (w, _) in enumerate(known)], np.int32)
-        weight = np.zeros(SYMBOLS + SHARED)
-        ending = (F.crc32(F.right(F.col("word").cast("string"), F.lit(2)).cast("binary")) % SHARED).alias("ending")
-        for r in counts.groupBy(ending).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-            weight[SYMBOLS + r.ending] = r.n + 0.1 * r.words
-        for word, n in known[:SYMBOLS]:
-            weight[SYMBOLS + shared_symbol(word)] -= n + 0.1
-        weight[SYMBOLS:] = np.maximum(weight[SYMBOLS:], 0) + 0.1  # and one word not seen in training
-        weight[: len(known)][: SYMBOLS] = size[:SYMBOLS]
-        self.weight = weight
+        #: One symbol for each known word, then the shared ones, each with room for one word not seen in training.
+        self.weight = np.concatenate((size + 0.1, np.full(SHARED, 0.1)))
+        for r in counts.filter(~self.is_known()).groupBy(_shared().alias("ending")).agg(F.sum(F.col("n") + 0.1).alias("weight")).collect():
+            self.weight[len(known) + r.ending] += r.weight
         self.log_count = np.log10(size + 0.1)
         self.log_total = float(np.log10(self.n + 0.1 * (self.words + 1)))
 
+    def is_known(self) -> Column:
+        """Whether the count ``n`` makes a word one of the known ones."""
+        return F.lit(False) if self.lowest is None else F.expr(f"{SIZE_CLASS} >= {self.lowest}")
+
 
 def _read_texts(known: Vocabulary):
-    """Per text: its symbols, sums over tokens with known counts, and the words whose counts must be looked up."""
-    log_weight = np.log10(np.maximum(known.weight, 0.1))
+    """Per text: its symbols, the sum over known words, and its other words with the places where they stand."""
 
     def run(batches):
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
                 words = tokens(text)
-                place = np.fromiter(map(known.place.get, words, repeat(-1)), np.int64, len(words))
-                here, rest = place >= 0, np.flatnonzero(place < 0).tolist()
-                symbols = np.empty(len(words), np.int32)
-                symbols[here] = known.symbol[place[here]]
-                symbols[rest] = [SYMBOLS + shared_symbol(words[i]) for i in rest]
-                base, shared = known.log_count[place[here]], symbols >= SYMBOLS
-                inner = base[shared[here]].sum() - log_weight[symbols[shared]].sum()
-                rare = Counter(words[i] for i in rest)
-                rows.append((len(words), int(here.sum()), float(base.sum()), float(inner), symbols.tobytes(),
-                             [{"word": w, "times": n} for w, n in rare.items()]))
+                symbols = np.fromiter(map(known.place.get, words, repeat(-1)), np.int32, len(words))
+                rest = np.flatnonzero(symbols < 0)
+                base, number = known.log_count[symbols[symbols >= 0]].sum(), {}
+                which = np.array([number.setdefault(words[i], len(number)) for i in rest.tolist()], np.int32)
+                ending = np.array([len(known.place) + shared_symbol(w) for w in number], np.int32)
+                if len(rest):
+                    symbols[rest] = ending[which]
+                times = np.bincount(which, minlength=len(number)).tolist()
+                rows.append((len(words), len(words) - len(rest), float(base), symbols.tobytes(), which.tobytes(),
+                             [{"word": w, "times": n} for w, n in zip(number, times)]))
             yield pa.record_batch([batch.column(0), batch.column(2)] + [pa.array(x, kind) for x, kind in zip(
-                zip(*rows) if rows else [()] * 6, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), RARE), strict=True)],
-                ["id", "learns", "n_tokens", "n_known", "base", "inner", "symbols", "rare"])
+                zip(*rows) if rows else [()] * 6, (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary(), RARE), strict=True)],
+                ["id", "learns", "n_tokens", "n_known", "base", "symbols", "which", "rare"])
 
     return run
 
 
-def _sequences(column: pa.Array, longest: int | None = None):
-    """Blocks of symbol sequences as ``(symbols, ends)``; sequences above ``longest`` are cut into segments."""
+def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit numbers in a column of binaries, and where each row's begin and end."""
     col = column.cast(pa.large_binary())
     offsets = np.frombuffer(col.buffers()[1], np.int64)[col.offset: col.offset + len(col) + 1]
-    symbols = np.frombuffer(col.buffers()[2] or b"", np.int32)[offsets[0] // 4: offsets[-1] // 4]
-    ends = (offsets - offsets[0]) // 4
-    if longest is None:
-        yield symbols, ends
-        return
-    ends = np.unique(np.concatenate([ends, *(np.arange(i + longest, j, longest) for i, j in zip(ends[:-1], ends[1:]) if j - i > longest)]))
-    at = 0
+    return np.frombuffer(col.buffers()[2] or b"", np.int32)[offsets[0] // 4: offsets[-1] // 4], (offsets - offsets[0]) // 4
+
+
+def _segments(symbols: np.ndarray, ends: np.ndarray):
+    """Blocks of the sequences, cut into segments, as ``(symbols, ends)``."""
+    cuts = [np.arange(i + SEGMENT, j, SEGMENT) for i, j in zip(ends[:-1], ends[1:]) if j - i > SEGMENT]
+    ends, at = np.unique(np.concatenate([ends, *cuts])), 0
     while at < len(ends) - 1:
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + WORK, "right")) - 1)
         yield symbols[ends[at]: ends[to]], ends[at: to + 1] - ends[at]
         at = to
 
 
-def _add(total: HiddenMarkov | None, more: HiddenMarkov) -> HiddenMarkov:
-    return more if total is None else HiddenMarkov(total.start + more.start, total.move + more.move, total.emit + more.emit)
-
-
-def _first_model(sample: pa.Array, weight: np.ndarray, states: int, rounds: int = 12) -> HiddenMarkov:
-    """A model from a few texts: each state begins as one of the texts that differ most, then Baum-Welch follows."""
-    common, texts = min(500, len(weight)), [s for s in (np.frombuffer(x, np.int32) for x in sample.to_pylist()) if len(s) > 20]
-    move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    shape = np.stack([np.bincount(t[t < common], minlength=common) / len(t) for t in texts]) if texts else np.zeros((1, common))
-    shape /= np.linalg.norm(shape, axis=1, keepdims=True) + 1e-9
-    chosen = [0]
-    while len(chosen) < states:
-        chosen.append(int((shape @ shape[chosen].T).max(axis=1).argmin()))
-    emit = np.stack([np.bincount(texts[k], minlength=len(weight)) if texts else np.zeros(len(weight)) for k in chosen], axis=1)
-    overall = weight / weight.sum()
-    model = markov.updated(HiddenMarkov(np.zeros(states), 1000 * move, emit.astype(float)), overall)
-    for _ in range(rounds if texts else 0):
-        total = None
-        for symbols, ends in _sequences(sample, SEGMENT):
-            total = _add(total, markov.expected_counts(model, symbols, ends))
-        model = markov.updated(total, overall)
-    return model
+def _first_model(sequences: DataFrame, weight: np.ndarray, states: int) -> HiddenMarkov:
+    """States that begin as the company of frequent words: what else stands in the training texts that hold them.
 
+    Counts how many segments hold each pair of frequent words, then takes words
+    whose company differs most, such as the articles of different languages.
+    """
+    anchors = min(ANCHORS, len(weight) - SHARED)
+    overall, move = weight / weight.sum(), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
 
-def train(sequences: DataFrame, weight: np.ndarray, states: int, rounds: int, sample_rows: int) -> HiddenMarkov:
-    """Baum-Welch over all rows of ``sequences`` (``row``, ``symbols``), begun on about ``sample_rows`` of them."""
-    sample = sequences.filter(sampled(F.col("row"), sample_rows / max(1, sequences.count()))).orderBy("row").select("symbols").toArrow()
-    model = _first_model(sample.column(0).combine_chunks() if len(sample) else pa.array([], pa.binary()), weight, states)
-    names = [f"s{k}" for k in range(states)]
+    def counted(batches):
+        total = np.zeros((anchors, anchors))
+        for batch in batches:
+            for symbols, ends in _segments(*_numbers(batch.column(0))):
+                holds, frequent = np.zeros((len(ends) - 1, anchors), np.float32), symbols < anchors
+                holds[np.repeat(np.arange(len(ends) - 1), np.diff(ends))[frequent], symbols[frequent]] = 1
+                total += holds.T @ holds
+        one, other = np.nonzero(total)
+        yield pa.record_batch([pa.array(one), pa.array(other), pa.array(total[one, other])], ["one", "other", "n"])
+
+    pairs = sequences.select("symbols").mapInArrow(counted, "one long, other long, n double").groupBy("one", "other").agg(F.sum("n").alias("n")).toPandas()
+    together = np.zeros((anchors, anchors))
+    together[pairs["one"], pairs["other"]] = pairs["n"]
+    emit = np.tile(overall[:, None], (1, states))
+    if together.any():
+        company = together / np.maximum(np.diag(together), 1)[:, None]
+        # Words that are as common everywhere tell nothing apart, so only the difference from the average counts.
+        shape = company - np.diag(together) / np.diag(together).max()
+        shape /= np.linalg.norm(shape, axis=1, keepdims=True) + 1e-9
+        chosen = [int(np.abs(company - company[0]).sum(axis=1).argmax())]
+        while len(chosen) < states:
+            chosen.append(int((shape @ shape[chosen].T).max(axis=1).argmin()))
+        emit[:anchors] *= company[chosen].T + 0.01
+    return HiddenMarkov(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
+
+
+def _names(states: int) -> list[str]:
+    return [f"s{k}" for k in range(states)]
+
+
+def train(sequences: DataFrame, weight: np.ndarray, states: int, rounds: int) -> HiddenMarkov:
+    """Baum-Welch over all rows of ``sequences``, whose column ``symbols`` holds symbol numbers."""
+    names = _names(states)
 
     def counted(batches, model):
-        total = None
+        total = np.zeros((len(weight) + states + 1, states))
         for batch in batches:
-            for symbols, ends in _sequences(batch.column(0), SEGMENT):
-                total = _add(total, markov.expected_counts(model, symbols, ends))
-        if total is not None:
-            # One table of sums: a row per symbol, then one per state for the moves from it, then the starts.
-            table = np.concatenate((total.emit, total.move, total.start[None, :]))
-            rows = np.flatnonzero(table.any(axis=1))
-            yield pa.record_batch([pa.array(rows), *(pa.array(table[rows, k]) for k in range(states))], ["line", *names])
-
+            for symbols, ends in _segments(*_numbers(batch.column(0))):
+                more = markov.expected_counts(model, symbols, ends)
+                # One table of sums: a row per symbol, then one per state for the moves from it, then the starts.
+                for part, at in ((more.emit, 0), (more.move, len(weight)), (more.start[None, :], len(weight) + states)):
+                    total[at: at + len(part)] += part
+        rows = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([pa.array(rows), *(pa.array(total[rows, k]) for k in range(states))], ["line", *names])
+
+    model = _first_model(sequences, weight, states)
     for _ in range(rounds):
         sums = (sequences.select("symbols").mapInArrow(lambda b, m=model: counted(b, m), "line long, " + ", ".join(f"{n} double" for n in names))
                 .groupBy("line").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
@@ -193,8 +213,84 @@ def train(sequences: DataFrame, weight: np.ndarray, states: int, rounds: int, sa
     return model
 
 
-def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", states: int = 6,
-                rounds: int = 2, sample_rows: int = 1000) -> DataFrame:
+def _rare_tokens(symbols: np.ndarray, ends: np.ndarray, which: np.ndarray, sizes: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where tokens of words that are not known stand, and the number of each one's word among those of all rows."""
+    at = np.flatnonzero(symbols >= known)
+    row = np.searchsorted(ends, at, "right") - 1
+    return at, which + (np.cumsum(sizes) - sizes)[row]
+
+
+def word_counts_by_state(read: DataFrame, model: HiddenMarkov, states: int) -> DataFrame:
+    """The expected training tokens of each word outside the known ones in each state: ``word``, ``s0``, ``s1`` and so on."""
+    names, known = _names(states), len(model.emit) - SHARED
+
+    def run(batches):
+        for batch in batches:
+            (symbols, ends), (which, _) = _numbers(batch.column(0)), _numbers(batch.column(1))
+            lists = batch.column(2)
+            at, number = _rare_tokens(symbols, ends, which, lists.value_lengths().fill_null(0).to_numpy(), known)
+            words = lists.flatten().field("word").dictionary_encode()
+            # Each word begins with the emissions of its shared symbol; its tokens are then told apart by their own numbers.
+            code = words.indices.to_numpy()[number] if len(number) else number
+            shared = np.zeros(len(words.dictionary), np.int64)
+            shared[code] = symbols[at]
+            own = symbols.astype(np.int64)
+            own[at] = code + len(model.emit)
+            wider = HiddenMarkov(model.start, model.move, np.concatenate((model.emit, model.emit[shared])))
+            total = np.zeros((len(shared), states))
+            for part, cuts in _segments(own, ends):
+                total += markov.expected_counts(wider, part, cuts).emit[len(model.emit):]
+            yield pa.record_batch([words.dictionary, *(pa.array(total[:, k]) for k in range(states))], ["word", *names])
+
+    return (read.select("symbols", "which", "rare").mapInArrow(run, "word binary, " + ", ".join(f"{n} double" for n in names))
+            .groupBy("word").agg(*[F.sum(n).alias(n) for n in names]))
+
+
+class WordShares:
+    """How each shared symbol divides among its words, state by state.
+
+    A word with ``OWN`` training tokens or more gets the share that its expected
+    tokens have in each state, drawn a little towards its share over all states.
+    The other words divide what remains by their counts.
+    """
+
+    def __init__(self, model: HiddenMarkov, weight: np.ndarray, words: DataFrame, trust: float = 50.0) -> None:
+        names, self.known, self.trust = _names(len(model.start)), len(weight) - SHARED, trust
+        own = F.col("n") >= OWN
+        sums = words.groupBy(_shared().alias("ending")).agg(
+            F.sum(F.when(own, F.col("n") + 0.1).otherwise(0)).alias("weight"), *[F.sum(n).alias(n) for n in names],
+            *[F.sum(F.when(own, F.col(n)).otherwise(0)).alias(f"own_{n}") for n in names]).toPandas()
+        at = sums["ending"].to_numpy(np.int64)
+        self.model, self.weight, self.tokens = model, weight[self.known:], np.zeros((SHARED, len(names)))
+        self.tokens[at] = sums[names].to_numpy()
+        taken, own_tokens = np.zeros(SHARED), np.zeros((SHARED, len(names)))
+        taken[at], own_tokens[at] = sums["weight"], sums[[f"own_{n}" for n in names]].to_numpy()
+        left = 1 - self.share(np.arange(SHARED), taken, own_tokens)
+        self.rest = HiddenMarkov(model.start, model.move, np.concatenate((model.emit[: self.known], model.emit[self.known:] * left)))
+        self.log_rest = np.log10(np.maximum(self.weight - taken, 0.1))
+
+    def share(self, ending: np.ndarray, weight: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """The share of words with this ``weight`` and these ``expected`` tokens per state in their shared symbols."""
+        return (expected + self.trust * (weight / self.weight[ending])[:, None]) / (self.tokens[ending] + self.trust)
+
+    def log_likelihood(self, symbols: np.ndarray, ends: np.ndarray, which: np.ndarray, sizes: np.ndarray, own: pa.Array) -> np.ndarray:
+        """Log10 probabilities of texts, but for the counts of words without emissions of their own."""
+        at, number = _rare_tokens(symbols, ends, which, sizes, self.known)
+        found, row = own.flatten(), np.repeat(np.arange(len(own)), own.value_lengths().fill_null(0).to_numpy())
+        place = np.full(int(sizes.sum()), -1)
+        place[(np.cumsum(sizes) - sizes)[row] + found.field("place").to_numpy()] = np.arange(len(found))
+        place = place[number]
+        has_own, ending = place >= 0, np.zeros(len(found), np.int64)
+        ending[place[has_own]] = symbols[at[has_own]] - self.known
+        expected = np.stack([found.field(n).to_numpy() for n in _names(len(self.model.start))], axis=1)
+        emit = self.model.emit[self.known + ending] * self.share(ending, found.field("n").to_numpy() + 0.1, expected)
+        symbols, rest = symbols.copy(), at[~has_own]
+        symbols[at[has_own]] = place[has_own] + len(self.rest.emit)
+        within = np.bincount(np.searchsorted(ends, rest, "right") - 1, self.log_rest[symbols[rest] - self.known], len(ends) - 1)
+        return markov.log_likelihood(HiddenMarkov(self.rest.start, self.rest.move, np.concatenate((self.rest.emit, emit))), symbols, ends) - within
+
+
+def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", states: int = 6, rounds: int = 6) -> DataFrame:
     """Log10 probabilities of whole texts under a unigram and a hidden Markov model of the training texts.
 
     The models learn from the rows for which ``learns`` holds. Returns per row
@@ -206,26 +302,37 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
     counts = staged(count_words(source.filter("learns").select("text")), "word-counts")
-    known = Vocabulary(counts)
+    known, names = Vocabulary(counts), _names(states)
     kind = source.schema["id"].dataType.simpleString()
-    read = staged(source.mapInArrow(_read_texts(known), f"id {kind}, learns boolean, n_tokens long, n_known long, base double, inner double, "
-                                    "symbols binary, rare array<struct<word:binary,times:long>>")
+    read = staged(source.mapInArrow(_read_texts(known), f"id {kind}, learns boolean, n_tokens long, n_known long, base double, "
+                                    "symbols binary, which binary, rare array<struct<word:binary,times:long>>")
                   .withColumn("row", F.monotonically_increasing_id()), "text-symbols")
-    model = train(read.filter("learns").select("row", "symbols"), known.weight, states, rounds, sample_rows)
+    learned = read.filter("learns")
+    model = train(learned, known.weight, states, rounds)
+    words = staged(counts.filter(~known.is_known()).join(word_counts_by_state(learned, model, states), "word"), "word-states")
+    shares = WordShares(model, known.weight, words)
+
+    # Texts meet their other words in the table: those with emissions of their own come along, of the rest only a sum.
+    log_count = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)
+    own = F.coalesce(F.col("n") >= OWN, F.lit(False))
+    looked_up = (read.select("row", F.posexplode("rare").alias("place", "r")).select("row", "place", "r.word", "r.times").join(words, "word", "left")
+                 .groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
+                                     F.sum(log_count).alias("more"), F.sum(F.when(own, 0.0).otherwise(log_count)).alias("rest"),
+                                     F.collect_list(F.when(own, F.struct("place", "n", *names))).alias("own")))
 
     def likelihood(batches):
         for batch in batches:
-            for symbols, ends in _sequences(batch.column(1)):
-                yield pa.record_batch([batch.column(0), *batch.columns[2:], pa.array(markov.log_likelihood(model, symbols, ends))],
-                                      ["row", "id", "n_tokens", "n_known", "base", "inner", "hidden"])
-
-    scored = read.select("row", "symbols", "id", "n_tokens", "n_known", "base", "inner").mapInArrow(
-        likelihood, f"row long, id {kind}, n_tokens long, n_known long, base double, inner double, hidden double")
-    looked_up = (read.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times").join(counts, "word", "left")
-                 .groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-                                     F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more")))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(looked_up, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(known.n).cast("long").alias("train_tokens"), (F.col("base") + more - F.col("n_tokens") * known.log_total).alias("base_score"),
-        (F.col("hidden") + F.col("inner") + more).alias("score"))
+            (symbols, ends), (which, _) = _numbers(batch.column(0)), _numbers(batch.column(1))
+            hidden = shares.log_likelihood(symbols, ends, which, batch.column(2).to_numpy(), batch.column(3))
+            yield pa.record_batch([*batch.columns[4:], pa.array(hidden)], ["id", "n_tokens", "n_known", "base", "more", "rest", "hidden"])
+
+    number = F.lit(0.0)
+    scored = read.join(looked_up, "row", "left").select(
+        "symbols", "which", F.size("rare").cast("long").alias("sizes"), "own", "id", "n_tokens",
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), "base", F.coalesce("more", number).alias("more"),
+        F.coalesce("rest", number).alias("rest")).mapInArrow(
+            likelihood, f"id {kind}, n_tokens long, n_known long, base double, more double, rest double, hidden double")
+    return scored.select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(known.n).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("more") - F.col("n_tokens") * known.log_total).alias("base_score"),
+        (F.col("hidden") + F.col("rest")).alias("score"))
