@@ -27,10 +27,12 @@ from flowyard.llm import markov
 from flowyard.llm.common import staged
 from flowyard.llm.markov import HiddenMarkov
 
-#: Words that travel to the executors, and shared symbols for the rest.
-KNOWN, SHARED = 50_000, 1_000
+#: Words that travel to the executors, those among them that keep apart in every round of training, and shared symbols for the rest.
+KNOWN, SYMBOLS, SHARED = 100_000, 20_000, 1_000
 #: Training occurrences from which any other word has emissions of its own.
 OWN = 10
+#: Bits that tell tasks which words may have emissions of their own. With very many such words more of the others pass, which costs only time.
+FILTER_BITS = 1 << 23
 #: Frequent words whose company in texts sets the first states apart.
 ANCHORS = 200
 #: The end of a text, as a word: no real word is empty.
@@ -39,7 +41,6 @@ END = b""
 SEGMENT = 512
 #: Sixteen size classes for each doubling of a count.
 SIZE_CLASS = "floor(16 * log2(n))"
-RARE = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
 #: Distinct words that a task counts before it passes them on, and tokens worked on at once.
 HELD, WORK = 300_000, 250_000
 
@@ -99,6 +100,12 @@ class Vocabulary:
         self.weight = np.concatenate((size + 0.1, np.full(SHARED, 0.1)))
         for r in counts.filter(~self.is_known()).groupBy(_shared().alias("ending")).agg(F.sum(F.col("n") + 0.1).alias("weight")).collect():
             self.weight[len(known) + r.ending] += r.weight
+        # Words that are too rare to tell how each state uses them learn together with those that end alike.
+        enough = int((size >= OWN).sum())
+        endings = np.array([shared_symbol(w) for w, _ in known] + list(range(SHARED))) + len(known)
+        #: What each symbol learns with, in the first rounds of training and in the last.
+        self.first_ties, self.last_ties = (np.where(np.arange(len(endings)) < min(most, enough), np.arange(len(endings)), endings)
+                                           for most in (SYMBOLS, len(known)))
         self.log_count = np.log10(size + 0.1)
         self.log_total = float(np.log10(self.n + 0.1 * (self.words + 1)))
 
@@ -112,22 +119,24 @@ def _read_texts(known: Vocabulary):
 
     def run(batches):
         for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                words = tokens(text)
+            rows, others, times, cuts = [], [], [], [0]
+            for text in batch.column(1):
+                words = tokens(text.as_py())
                 symbols = np.fromiter(map(known.place.get, words, repeat(-1)), np.int32, len(words))
-                rest = np.flatnonzero(symbols < 0)
-                base, number = known.log_count[symbols[symbols >= 0]].sum(), {}
+                rest, number = np.flatnonzero(symbols < 0), {}
+                base = known.log_count[symbols[symbols >= 0]].sum()
                 which = np.array([number.setdefault(words[i], len(number)) for i in rest.tolist()], np.int32)
-                ending = np.array([len(known.place) + shared_symbol(w) for w in number], np.int32)
                 if len(rest):
-                    symbols[rest] = ending[which]
-                times = np.bincount(which, minlength=len(number)).tolist()
-                rows.append((len(words), len(words) - len(rest), float(base), symbols.tobytes(), which.tobytes(),
-                             [{"word": w, "times": n} for w, n in zip(number, times)]))
-            yield pa.record_batch([batch.column(0), batch.column(2)] + [pa.array(x, kind) for x, kind in zip(
-                zip(*rows) if rows else [()] * 6, (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary(), RARE), strict=True)],
-                ["id", "learns", "n_tokens", "n_known", "base", "symbols", "which", "rare"])
+                    symbols[rest] = np.array([len(known.place) + shared_symbol(w) for w in number], np.int32)[which]
+                rows.append((len(words), len(words) - len(rest), float(base), symbols.tobytes(), which.tobytes()))
+                others.append(pa.array(list(number), pa.binary()))
+                times.append(np.bincount(which, minlength=len(number)))
+                cuts.append(cuts[-1] + len(number))
+            if rows:
+                rare = pa.StructArray.from_arrays([pa.concat_arrays(others), pa.array(np.concatenate(times), pa.int64())], ["word", "times"])
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary()), strict=True)]
+                yield pa.record_batch([batch.column(0), batch.column(2), *columns, pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), rare)],
+                                      ["id", "learns", "n_tokens", "n_known", "base", "symbols", "which", "rare"])
 
     return run
 
@@ -188,28 +197,40 @@ def _names(states: int) -> list[str]:
     return [f"s{k}" for k in range(states)]
 
 
-def train(sequences: DataFrame, weight: np.ndarray, states: int, rounds: int) -> HiddenMarkov:
-    """Baum-Welch over all rows of ``sequences``, whose column ``symbols`` holds symbol numbers."""
+def _next_round(sequences: DataFrame, model: HiddenMarkov, weight: np.ndarray, tie: np.ndarray) -> HiddenMarkov:
+    """The model that fits the expected counts of ``model``, summed over all sequences.
+
+    Symbols with the same ``tie`` are counted together and keep their relative weight in every state.
+    """
+    states, size = len(model.start), len(weight)
     names = _names(states)
 
-    def counted(batches, model):
-        total = np.zeros((len(weight) + states + 1, states))
+    def counted(batches):
+        total = np.zeros((size + states + 1, states))
         for batch in batches:
             for symbols, ends in _segments(*_numbers(batch.column(0))):
                 more = markov.expected_counts(model, symbols, ends)
                 # One table of sums: a row per symbol, then one per state for the moves from it, then the starts.
-                for part, at in ((more.emit, 0), (more.move, len(weight)), (more.start[None, :], len(weight) + states)):
+                for part, at in ((more.emit, 0), (more.move, size), (more.start[None, :], size + states)):
                     total[at: at + len(part)] += part
+        total[:size] = np.stack([np.bincount(tie, total[:size, k], size) for k in range(states)], axis=1)
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch([pa.array(rows), *(pa.array(total[rows, k]) for k in range(states))], ["line", *names])
 
-    model = _first_model(sequences, weight, states)
-    for _ in range(rounds):
-        sums = (sequences.select("symbols").mapInArrow(lambda b, m=model: counted(b, m), "line long, " + ", ".join(f"{n} double" for n in names))
-                .groupBy("line").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
-        table = np.zeros((len(weight) + states + 1, states))
-        table[sums["line"].to_numpy(np.int64)] = sums[names].to_numpy()
-        model = markov.updated(HiddenMarkov(table[-1], table[len(weight): -1], table[: len(weight)]), weight / weight.sum())
+    sums = (sequences.select("symbols").mapInArrow(counted, "line long, " + ", ".join(f"{n} double" for n in names))
+            .groupBy("line").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
+    table = np.zeros((size + states + 1, states))
+    table[sums["line"].to_numpy(np.int64)] = sums[names].to_numpy()
+    tied = np.bincount(tie, weight, size)
+    model = markov.updated(HiddenMarkov(table[-1], table[size: -1], table[:size]), tied / tied.sum())
+    return HiddenMarkov(model.start, model.move, model.emit[tie] * (weight / tied[tie])[:, None])
+
+
+def train(sequences: DataFrame, vocabulary: Vocabulary, states: int, rounds: int) -> HiddenMarkov:
+    """Baum-Welch over all rows of ``sequences``, whose column ``symbols`` holds symbol numbers."""
+    model = _first_model(sequences, vocabulary.weight, states)
+    for ties in [vocabulary.first_ties] * (rounds - 1) + [vocabulary.last_ties]:
+        model = _next_round(sequences, model, vocabulary.weight, ties)
     return model
 
 
@@ -220,30 +241,53 @@ def _rare_tokens(symbols: np.ndarray, ends: np.ndarray, which: np.ndarray, sizes
     return at, which + (np.cumsum(sizes) - sizes)[row]
 
 
-def word_counts_by_state(read: DataFrame, model: HiddenMarkov, states: int) -> DataFrame:
-    """The expected training tokens of each word outside the known ones in each state: ``word``, ``s0``, ``s1`` and so on."""
-    names, known = _names(states), len(model.emit) - SHARED
+def _own_words_filter(own: DataFrame) -> np.ndarray:
+    """One bit per value of a word's CRC-32, set for all words of ``own``; its size is the same for any corpus."""
+    at = F.crc32("word") % FILTER_BITS
+    rows = (own.select(at.alias("at")).groupBy(F.expr("at div 32").alias("line")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 32 as int))")).alias("bits"))
+            .toPandas())
+    lines = np.zeros(FILTER_BITS // 32, np.uint32)
+    lines[rows["line"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return lines.view(np.uint8)
+
+
+def word_counts_by_state(read: DataFrame, model: HiddenMarkov, own_words: np.ndarray) -> DataFrame:
+    """The expected training tokens of each shared symbol in each state: ``ending``, ``word``, ``s0``, ``s1`` and so on.
+
+    Words that pass the filter ``own_words`` have rows of their own; ``word`` is null for all others of the symbol together.
+    """
+    names, known = _names(len(model.start)), len(model.emit) - SHARED
+
+    def table(ending, words, total):
+        return pa.record_batch([pa.array(ending, pa.int64()), words, *(pa.array(total[:, k]) for k in range(len(names)))], ["ending", "word", *names])
 
     def run(batches):
+        bits, others = np.unpackbits(own_words, bitorder="little").view(bool), np.zeros((SHARED, len(names)))
         for batch in batches:
             (symbols, ends), (which, _) = _numbers(batch.column(0)), _numbers(batch.column(1))
             lists = batch.column(2)
             at, number = _rare_tokens(symbols, ends, which, lists.value_lengths().fill_null(0).to_numpy(), known)
-            words = lists.flatten().field("word").dictionary_encode()
+            listed = lists.flatten().field("word")
+            passes = bits[np.fromiter((crc32(w) % FILTER_BITS for w in listed.to_pylist()), np.int64, len(listed))]
+            words = listed.filter(pa.array(passes)).dictionary_encode()
+            code = np.full(len(listed), -1)
+            code[passes] = words.indices.to_numpy()
+            at, code = at[passes[number]], code[number[passes[number]]]
             # Each word begins with the emissions of its shared symbol; its tokens are then told apart by their own numbers.
-            code = words.indices.to_numpy()[number] if len(number) else number
-            shared = np.zeros(len(words.dictionary), np.int64)
+            shared = np.full(len(words.dictionary), known, np.int64)
             shared[code] = symbols[at]
-            own = symbols.astype(np.int64)
-            own[at] = code + len(model.emit)
-            wider = HiddenMarkov(model.start, model.move, np.concatenate((model.emit, model.emit[shared])))
-            total = np.zeros((len(shared), states))
-            for part, cuts in _segments(own, ends):
-                total += markov.expected_counts(wider, part, cuts).emit[len(model.emit):]
-            yield pa.record_batch([words.dictionary, *(pa.array(total[:, k]) for k in range(states))], ["word", *names])
+            numbers = symbols.astype(np.int64)
+            numbers[at] = code + len(model.emit)
+            wider, total = HiddenMarkov(model.start, model.move, np.concatenate((model.emit, model.emit[shared]))), np.zeros((len(shared), len(names)))
+            for part, cuts in _segments(numbers, ends):
+                emitted = markov.expected_counts(wider, part, cuts).emit
+                others += emitted[known: len(model.emit)]
+                total += emitted[len(model.emit):]
+            yield table(shared - known, words.dictionary, total)
+        yield table(np.arange(SHARED), pa.nulls(SHARED, pa.binary()), others)
 
-    return (read.select("symbols", "which", "rare").mapInArrow(run, "word binary, " + ", ".join(f"{n} double" for n in names))
-            .groupBy("word").agg(*[F.sum(n).alias(n) for n in names]))
+    return (read.select("symbols", "which", "rare").mapInArrow(run, "ending long, word binary, " + ", ".join(f"{n} double" for n in names))
+            .groupBy("ending", "word").agg(*[F.sum(n).alias(n) for n in names]))
 
 
 class WordShares:
@@ -254,21 +298,23 @@ class WordShares:
     The other words divide what remains by their counts.
     """
 
-    def __init__(self, model: HiddenMarkov, weight: np.ndarray, words: DataFrame, trust: float = 50.0) -> None:
+    def __init__(self, model: HiddenMarkov, weight: np.ndarray, by_state: DataFrame, own: DataFrame, trust: float = 50.0) -> None:
         names, self.known, self.trust = _names(len(model.start)), len(weight) - SHARED, trust
-        own = F.col("n") >= OWN
-        sums = words.groupBy(_shared().alias("ending")).agg(
-            F.sum(F.when(own, F.col("n") + 0.1).otherwise(0)).alias("weight"), *[F.sum(n).alias(n) for n in names],
-            *[F.sum(F.when(own, F.col(n)).otherwise(0)).alias(f"own_{n}") for n in names]).toPandas()
-        at = sums["ending"].to_numpy(np.int64)
-        self.model, self.weight, self.tokens = model, weight[self.known:], np.zeros((SHARED, len(names)))
-        self.tokens[at] = sums[names].to_numpy()
-        taken, own_tokens = np.zeros(SHARED), np.zeros((SHARED, len(names)))
-        taken[at], own_tokens[at] = sums["weight"], sums[[f"own_{n}" for n in names]].to_numpy()
+        self.model, self.weight = model, weight[self.known:]
+        (self.tokens, _), (own_tokens, taken) = (self._sums(x, names) for x in (by_state.withColumn("n", F.lit(0)), own))
         left = 1 - self.share(np.arange(SHARED), taken, own_tokens)
         self.rest = HiddenMarkov(model.start, model.move, np.concatenate((model.emit[: self.known], model.emit[self.known:] * left)))
         self.log_rest = np.log10(np.maximum(self.weight - taken, 0.1))
 
+    @staticmethod
+    def _sums(words: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens per state and weight of the words of each shared symbol."""
+        sums = words.groupBy("ending").agg(F.sum(F.col("n") + 0.1).alias("weight"), *[F.sum(n).alias(n) for n in names]).toPandas()
+        tokens, weight = np.zeros((SHARED, len(names))), np.zeros(SHARED)
+        at = sums["ending"].to_numpy(np.int64)
+        tokens[at], weight[at] = sums[names].to_numpy(), sums["weight"]
+        return tokens, weight
+
     def share(self, ending: np.ndarray, weight: np.ndarray, expected: np.ndarray) -> np.ndarray:
         """The share of words with this ``weight`` and these ``expected`` tokens per state in their shared symbols."""
         return (expected + self.trust * (weight / self.weight[ending])[:, None]) / (self.tokens[ending] + self.trust)
@@ -282,7 +328,7 @@ class WordShares:
         place = place[number]
         has_own, ending = place >= 0, np.zeros(len(found), np.int64)
         ending[place[has_own]] = symbols[at[has_own]] - self.known
-        expected = np.stack([found.field(n).to_numpy() for n in _names(len(self.model.start))], axis=1)
+        expected = found.field("states").flatten().to_numpy().reshape(-1, len(self.model.start))
         emit = self.model.emit[self.known + ending] * self.share(ending, found.field("n").to_numpy() + 0.1, expected)
         symbols, rest = symbols.copy(), at[~has_own]
         symbols[at[has_own]] = place[has_own] + len(self.rest.emit)
@@ -290,7 +336,7 @@ class WordShares:
         return markov.log_likelihood(HiddenMarkov(self.rest.start, self.rest.move, np.concatenate((self.rest.emit, emit))), symbols, ends) - within
 
 
-def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", states: int = 6, rounds: int = 6) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", states: int = 6, rounds: int = 5) -> DataFrame:
     """Log10 probabilities of whole texts under a unigram and a hidden Markov model of the training texts.
 
     The models learn from the rows for which ``learns`` holds. Returns per row
@@ -308,17 +354,21 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                                     "symbols binary, which binary, rare array<struct<word:binary,times:long>>")
                   .withColumn("row", F.monotonically_increasing_id()), "text-symbols")
     learned = read.filter("learns")
-    model = train(learned, known.weight, states, rounds)
-    words = staged(counts.filter(~known.is_known()).join(word_counts_by_state(learned, model, states), "word"), "word-states")
-    shares = WordShares(model, known.weight, words)
+    model = train(learned, known, states, rounds)
+    frequent = ~known.is_known() & (F.col("n") >= OWN)
+    by_state = staged(word_counts_by_state(learned, model, _own_words_filter(counts.filter(frequent))), "word-states")
+    own = staged(by_state.join(counts.filter(frequent), "word"), "own-words")
+    shares = WordShares(model, known.weight, by_state, own)
+    words = (own.select("word", "n", F.array(*names).cast("array<float>").alias("states"))
+             .unionByName(counts.filter(~frequent), allowMissingColumns=True))
 
     # Texts meet their other words in the table: those with emissions of their own come along, of the rest only a sum.
     log_count = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)
-    own = F.coalesce(F.col("n") >= OWN, F.lit(False))
+    has_own = F.col("states").isNotNull()
     looked_up = (read.select("row", F.posexplode("rare").alias("place", "r")).select("row", "place", "r.word", "r.times").join(words, "word", "left")
                  .groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-                                     F.sum(log_count).alias("more"), F.sum(F.when(own, 0.0).otherwise(log_count)).alias("rest"),
-                                     F.collect_list(F.when(own, F.struct("place", "n", *names))).alias("own")))
+                                     F.sum(log_count).alias("more"), F.sum(F.when(has_own, 0.0).otherwise(log_count)).alias("rest"),
+                                     F.collect_list(F.when(has_own, F.struct("place", "n", "states"))).alias("own")))
 
     def likelihood(batches):
         for batch in batches:

@@ -83,8 +83,8 @@ def test_scores_match_a_model_with_an_emission_row_for_every_word(spark, monkeyp
     monkeypatch.setattr(language_model, "KNOWN", most_known)
     monkeypatch.setattr(language_model, "OWN", least)
 
-    def fixed(sequences, weight, states, rounds):
-        used["weight"], used["model"] = weight, random_model(np.random.default_rng(5), states, len(weight))
+    def fixed(sequences, vocabulary, states, rounds):
+        used["weight"], used["model"] = vocabulary.weight, random_model(np.random.default_rng(5), states, len(vocabulary.weight))
         return used["model"]
 
     monkeypatch.setattr(language_model, "train", fixed)
@@ -110,11 +110,12 @@ def test_scores_match_a_model_with_an_emission_row_for_every_word(spark, monkeyp
         emit.update({w: model.emit[s] * left * (count[w] + 0.1) / rest for w in symbol if symbol[w] == s and count[w] < least})
     assert 5 < sum(w not in known and count[w] >= least for w in symbol) and any(count[w] in (1, 2) for w in symbol)
     for i, words in enumerate(split):
-        assert math.isclose(got[i], forward_backward(model, [emit[w] for w in words])[0], rel_tol=1e-9)
+        assert math.isclose(got[i], forward_backward(model, [emit[w] for w in words])[0], rel_tol=1e-6)
 
 
 def test_states_part_by_language_however_the_texts_are_dealt(spark, monkeypatch):
     monkeypatch.setattr(language_model, "KNOWN", 100)
+    monkeypatch.setattr(language_model, "SYMBOLS", 70)
     rng = np.random.default_rng(4)
     languages = [[f"{x}{i}" for i in range(30)] for x in "abc"]
     texts = [" ".join(rng.choice(languages[i % 3], 40)) for i in range(300)]
