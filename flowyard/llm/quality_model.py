@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowyard.llm import boosted_trees
-from flowyard.llm.common import staged
+from flowyard.llm.common import sampled, staged
 
 UPPER, LOWER, DIGIT, SPACE, BREAK, STOP, SYMBOL, OTHER = range(8)
 _KIND = np.array([BREAK if c == 10 else SPACE if c == 32 or 9 <= c <= 13 else OTHER if c > 126 or c < 32 else
@@ -58,7 +58,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learns: Column, id_col: st
     known = (measured.filter("_learns").select(F.col(id_col), "_x")
              .join(labels.select(id_col, F.col(label_col).alias("_y")).filter("_y is not null"), id_col).select(id_col, "_x", "_y"))
     share = min(1.0, sample_rows / max(1, known.count()))
-    sample = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy(id_col).toPandas()
+    sample = known.filter(sampled(F.col(id_col), share)).orderBy(id_col).toPandas()
     rows = np.stack(sample["_x"]).astype(np.float32) if len(sample) else np.zeros((0, FEATURES), np.float32)
     model = boosted_trees.fit(rows, sample["_y"].to_numpy(np.float64))
 
