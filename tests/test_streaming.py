@@ -165,3 +165,16 @@ def test_trips_are_joined_whichever_event_comes_first(spark, sf001, scratch):
     assert again.count() == got.count()
     bad = spark.read.parquet(f"{scratch}/job/quarantine")
     assert bad.count() == events.where(F.get_json_object("body", "$.trip_id").isNull()).count() > 0
+
+
+@pytest.mark.parametrize("query, table, checkpoint", [
+    ("completed_trips_stream", "trip_events", "_checkpoints/joined"), ("completed_trips_stream", "trip_events", "_checkpoints/quarantine")])
+def test_many_small_files_are_read_in_one_batch(spark, sf001, scratch, monkeypatch, query, table, checkpoint):
+    os.makedirs(f"{scratch}/in")
+    for name in ("songs", "order_items"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{scratch}/in/{name}.parquet")
+    spark.read.parquet(f"{sf001}/{table}.parquet").repartition(5).write.parquet(f"{scratch}/in/{table}.parquet")
+    monkeypatch.setattr(J, "run_folder", lambda *_: f"{scratch}/job")
+    got = getattr(J, f"{query}_from_tables")(spark, f"{scratch}/in")
+    taken = [f for f in os.listdir(f"{scratch}/job/{checkpoint}/sources/0") if f.isdigit()]
+    assert taken == ["0"] and got.count() > 0
