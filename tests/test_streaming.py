@@ -170,6 +170,7 @@ def test_trips_are_joined_whichever_event_comes_first(spark, sf001, scratch):
 @pytest.mark.parametrize("query, table, checkpoint", [
     ("plays_window_stream", "plays", "_checkpoint"),
     ("coverage_stream_aggregates", "telemetry", "_checkpoints/signal"), ("coverage_stream_aggregates", "telemetry", "_checkpoints/quarantine"),
+    ("trip_state_stream", "trip_events", "_checkpoint"), ("discount_offers", "click_records", "_checkpoint"),
     ("completed_trips_stream", "trip_events", "_checkpoints/joined"), ("completed_trips_stream", "trip_events", "_checkpoints/quarantine")])
 def test_many_small_files_are_read_in_one_batch(spark, sf001, scratch, monkeypatch, query, table, checkpoint):
     os.makedirs(f"{scratch}/in")
