@@ -165,3 +165,19 @@ def test_class_rates_follow_from_the_confusion_counts(spark):
     got = {(r.model, r.class_label): tuple(r)[2:] for r in class_rates(rows, labels).collect()}
     assert got == {("a", 1): (5, 2, 1, 7, 7 / 8, 7 / 9), ("a", 2): (7, 1, 2, 5, 5 / 7, 5 / 6), ("a", 3): (0, 0, 0, 15, 1.0, 1.0),
                    ("b", 1): (0, 3, 0, 4, 1.0, 4 / 7), ("b", 2): (4, 0, 3, 0, 0.0, 0.0), ("b", 3): (0, 0, 0, 7, 1.0, 1.0)}
+
+
+def test_price_forest_trains_on_all_listings_in_small_parts(spark, monkeypatch):
+    listings = spark.range(1000).select("id", F.lit("2024-03-01").cast("timestamp").alias("last_modified_timestamp"),
+                                        (F.col("id") % 90 + 10).alias("price"))
+    attributes = spark.range(1000).select("id", F.lit("CO").alias("state"), *[(F.col("id") % 7).alias(c) for c in ML.PRICE_FEATURES])
+    parts, fit = [], ML.RandomForestRegressor.fit
+
+    def noted_fit(self, rows):
+        parts.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, rows)
+
+    monkeypatch.setattr(ML.RandomForestRegressor, "fit", noted_fit)
+    monkeypatch.setattr(ML, "PRICE_ROWS_PER_TASK", 40)
+    assert ML.listing_price_forest(listings, attributes).count() == 200
+    assert sum(parts) == 800 and max(parts) < 80
