@@ -167,17 +167,18 @@ def test_class_rates_follow_from_the_confusion_counts(spark):
                    ("b", 1): (0, 3, 0, 4, 1.0, 4 / 7), ("b", 2): (4, 0, 3, 0, 0.0, 0.0), ("b", 3): (0, 0, 0, 7, 1.0, 1.0)}
 
 
-def test_price_forest_trains_on_all_listings_in_small_parts(spark, monkeypatch):
+@pytest.mark.parametrize("query, rows", [(ML.listing_price_forest, 200), (ML.price_regression_metrics, 1)], ids=["forest", "metrics"])
+def test_price_forest_trains_on_all_listings_in_small_parts(spark, monkeypatch, query, rows):
     listings = spark.range(1000).select("id", F.lit("2024-03-01").cast("timestamp").alias("last_modified_timestamp"),
                                         (F.col("id") % 90 + 10).alias("price"))
     attributes = spark.range(1000).select("id", F.lit("CO").alias("state"), *[(F.col("id") % 7).alias(c) for c in ML.PRICE_FEATURES])
     parts, fit = [], ML.RandomForestRegressor.fit
 
-    def noted_fit(self, rows):
-        parts.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
-        return fit(self, rows)
+    def noted_fit(self, train):
+        parts.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, train)
 
     monkeypatch.setattr(ML.RandomForestRegressor, "fit", noted_fit)
     monkeypatch.setattr(ML, "PRICE_ROWS_PER_TASK", 40)
-    assert ML.listing_price_forest(listings, attributes).count() == 200
+    assert len(query(listings, attributes).collect()) == rows
     assert sum(parts) == 800 and max(parts) < 80
