@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text worked on at once, and distinct pieces remembered by a worker process.
-BLOCK_BYTES, MEMORY = 1 << 20, 500_000
-#: Strings given to the tokenizer in one call.
-BATCH = 4096
+BLOCK_BYTES, MEMORY = 1 << 20, 300_000
+#: Strings given to the tokenizer in one call, and pieces joined to one string.
+BATCH, JOINED = 4096, 64
 
 # Kinds of bytes: part of a longer character or of none of these, white space to cut at, other white space or
 # separator, letter, mark.
@@ -59,6 +59,10 @@ class TextEncoder:
         self.splits = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
                        and not spec.get("normalizer") and not spec.get("truncation") and not spec.get("padding"))
         self.special = [t["content"].encode() for t in spec.get("added_tokens", [])]
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes that each id stands for: a byte-level vocabulary writes every byte as one character.
+        self.width = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
+        self.width[list(vocabulary.values())] = list(map(len, vocabulary))
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self.code).type
         self.memory: dict[bytes, bytes] = {}
@@ -70,10 +74,34 @@ class TextEncoder:
                     for x in self.tokenizer.encode_batch_fast(texts[at: at + BATCH], add_special_tokens=False)]
         return out
 
+    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece; those that begin with a space go through the tokenizer side by side in longer strings.
+
+        No token reaches across a space that follows a visible character, so
+        the bytes that the ids stand for tell where each piece ends.
+        """
+        texts = [p.decode() for p in pieces]
+        spaced = [i for i, t in enumerate(texts) if t[0] == " " and not t[-1].isspace()] if not any(b" " in s for s in self.special) else []
+        out: list[bytes | None] = [None] * len(pieces)
+        for at in range(0, len(spaced), BATCH):
+            groups = [spaced[i: i + JOINED] for i in range(at, min(at + BATCH, len(spaced)), JOINED)]
+            for group, ids in zip(groups, self._ids(["".join([texts[i] for i in g]) for g in groups]), strict=True):
+                reached = np.cumsum(self.width[np.frombuffer(ids, self.dtype)])
+                ends = np.cumsum([len(pieces[i]) for i in group])
+                last = np.searchsorted(reached, ends)
+                if last[-1] == len(reached) - 1 and (reached[last] == ends).all():
+                    cuts = [0, *((last + 1) * self.dtype().itemsize).tolist()]
+                    for i, a, b in zip(group, cuts[:-1], cuts[1:], strict=True):
+                        out[i] = ids[a:b]
+        alone = [i for i, x in enumerate(out) if x is None]
+        for i, ids in zip(alone, self._ids([texts[i] for i in alone]), strict=True):
+            out[i] = ids
+        return out
+
     def _remembered(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self.memory.get, pieces))
         new = [i for i, x in enumerate(found) if x is None]
-        ids = self._ids([pieces[i].decode() for i in new])
+        ids = self._piece_ids([pieces[i] for i in new])
         if len(self.memory) + len(new) > MEMORY:
             self.memory.clear()
         for i, x in zip(new, ids, strict=True):

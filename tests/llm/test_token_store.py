@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from flowyard.llm import token_store
 from flowyard.llm.huffman import STRIDE, CodeBook, code_lengths
-from flowyard.llm.tokens import encoder
+from flowyard.llm.tokens import TextEncoder, encoder
 from tests.llm.rows import ODD_TEXTS, documents, invented_texts
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -76,3 +76,14 @@ def test_stored_ids_are_read_back_in_order(spark, scratch):
 def test_empty_store(spark, scratch):
     token_store.write_tokens(documents(spark, []), f"{scratch}/store", VOCABULARY)
     assert token_store.read_tokens(spark, f"{scratch}/store").count() == 0
+
+
+def test_new_words_go_through_the_tokenizer_side_by_side(monkeypatch):
+    coder, given, encode = TextEncoder(VOCABULARY), [], TextEncoder._ids
+    monkeypatch.setattr(coder, "_ids", lambda texts: given.extend(texts) or encode(coder, texts))
+    texts = [" ".join(f"{w}wort{'ß' if i % 2 else ''}" for i, w in enumerate(invented_texts(20, seed=k)[0].split())) + end
+             for k, end in enumerate(("", " ", "\n\n", "　", "  x", "'s 't", " \t y"))]
+    texts.append(" ".join(f"n{i}{'xyz'[i % 3]}" for i in range(3000)))
+    got = [ids[i:j].tolist() for ids, ends in coder.encode(pa.array(texts)) for i, j in zip(ends[:-1], ends[1:])]
+    assert got == [x.ids for x in Tokenizer.from_file(VOCABULARY).encode_batch(texts, add_special_tokens=False)]
+    assert len(given) < 300
