@@ -21,6 +21,8 @@ from flowyard.llm.tokens import encoded_texts, encoder
 
 #: Token ids and payload bytes worked on at once.
 WORK_IDS, WORK_BYTES = 1 << 18, 1 << 19
+#: Token ids that a file of the store holds at least, but for the files of a small store.
+PART_IDS = 1 << 18
 
 TEXTS = "id long, n_ids long, checkpoints binary, payload binary"
 
@@ -56,9 +58,18 @@ def _count_ids(width: str):
     return run
 
 
-def _compress(book: CodeBook, width: str):
+def _bounds(ids: DataFrame, parts: int) -> np.ndarray:
+    """Document ids that divide the documents into about equal ``parts``: the highest of each part but the last."""
+    shares = [k / parts for k in range(1, parts)]
+    bounds = ids.select(F.percentile_approx("id", shares, max(10_000, 50 * parts))).first()[0] if shares else None
+    return np.array(bounds or [], np.int64)
+
+
+def _compress(book: CodeBook, width: str, bounds: np.ndarray):
     def run(batches):
         for batch in batches:
+            # Documents without an id come first.
+            range_of = pa.array(np.searchsorted(bounds, batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()), pa.int32())
             data, offsets = _binary_column(batch, 1)
             data, ends = data.view(width), offsets // np.dtype(width).itemsize
             for i, j in _runs(ends, WORK_IDS):
@@ -67,8 +78,9 @@ def _compress(book: CodeBook, width: str):
                 payload = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), j - i, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(out.tobytes())])
                 yield pa.record_batch([batch.column(0).slice(i, j - i), pa.array(np.diff(own)),
-                                       pa.array([c.tobytes() for c in checkpoints], pa.binary()), payload.cast(pa.binary())],
-                                      ["id", "n_ids", "checkpoints", "payload"])
+                                       pa.array([c.tobytes() for c in checkpoints], pa.binary()), payload.cast(pa.binary()),
+                                       range_of.slice(i, j - i)],
+                                      ["id", "n_ids", "checkpoints", "payload", "range"])
 
     return run
 
@@ -104,7 +116,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     codes = [(int(i), int(n)) for i, n in zip(counts["id"], lengths, strict=True)]
     spark.createDataFrame(codes, "id long, bits int").coalesce(1).write.parquet(f"{folder}/codes")
     book = CodeBook(counts["id"].to_numpy(np.int64), lengths)
-    (ids.mapInArrow(_compress(book, width), TEXTS).repartitionByRange("id").sortWithinPartitions("id")
+    # Ranges come from the ids alone: to find them itself, Spark would compress every text a second time.
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + int(counts["n"].sum()) // PART_IDS)
+    (ids.mapInArrow(_compress(book, width, _bounds(ids, parts)), f"{TEXTS}, range int")
+     .repartitionById(parts, "range").drop("range").sortWithinPartitions("id")
      .mapInArrow(_running_counts, f"{TEXTS}, part int, before long")
      .write.option("compression", "none").parquet(f"{folder}/texts"))
 

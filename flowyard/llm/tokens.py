@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text worked on at once, and distinct pieces remembered by a worker process.
-BLOCK_BYTES, MEMORY = 1 << 20, 300_000
+BLOCK_BYTES, MEMORY = 1 << 21, 300_000
 #: Strings given to the tokenizer in one call, and pieces joined to one string.
 BATCH, JOINED = 4096, 64
 
@@ -102,10 +102,13 @@ class TextEncoder:
         found = list(map(self.memory.get, pieces))
         new = [i for i, x in enumerate(found) if x is None]
         ids = self._piece_ids([pieces[i] for i in new])
-        if len(self.memory) + len(new) > MEMORY:
-            self.memory.clear()
         for i, x in zip(new, ids, strict=True):
-            found[i] = self.memory[pieces[i]] = x
+            found[i] = x
+        if len(self.memory) + len(new) > MEMORY:
+            # The pieces of these texts include the frequent ones, which would only have to be encoded again.
+            self.memory = dict(zip(pieces, found, strict=True))
+        else:
+            self.memory.update((pieces[i], found[i]) for i in new)
         return found
 
     def _block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

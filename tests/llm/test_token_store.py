@@ -73,6 +73,26 @@ def test_stored_ids_are_read_back_in_order(spark, scratch):
         start += len(ids)
 
 
+def test_each_text_is_compressed_once_however_many_files_it_takes(spark, scratch, monkeypatch):
+    compress, seen = token_store._compress, spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        def run(batches, inner=compress(*args)):
+            for batch in inner(batches):
+                seen.add(batch.num_rows)
+                yield batch
+        return run
+
+    monkeypatch.setattr(token_store, "_compress", counted)
+    monkeypatch.setattr(token_store, "PART_IDS", 200)
+    docs = documents(spark, invented_texts(60)).selectExpr("if(doc_id % 20 = 0, null, doc_id) as doc_id", "text").repartition(5)
+    token_store.write_tokens(docs, f"{scratch}/store", VOCABULARY)
+    rows = sorted(token_store.read_tokens(spark, f"{scratch}/store").collect(), key=lambda r: r.start)
+    assert seen.value == 60 and spark.read.parquet(f"{scratch}/store/texts").select("part").distinct().count() > 4
+    assert [r.doc_id for r in rows] == [None] * 3 + [i for i in range(60) if i % 20]
+    assert all(a.start + len(a.ids) // 4 == b.start for a, b in zip(rows, rows[1:]))
+
+
 def test_empty_store(spark, scratch):
     token_store.write_tokens(documents(spark, []), f"{scratch}/store", VOCABULARY)
     assert token_store.read_tokens(spark, f"{scratch}/store").count() == 0
